@@ -7,12 +7,12 @@ snapshot day of the sample tables and are passed explicitly in production.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.functions.config import SNAPSHOT_DAY
-from shelfwise.operators import records, usage
+from shelfwise.functions.config import FIRST_CURSOR, SNAPSHOT_DAY
+from shelfwise.operators import exports, holds, notices, records, usage
 from shelfwise.sources.library import load_library
 
 
@@ -97,3 +97,173 @@ def per_bib_attributes(spark: SparkSession, source: str) -> DataFrame:
         ("bib_record", "record_metadata", "subfield", "varfield", "bib_record_property"),
     )
     return records.per_bib_attributes(lib)
+
+
+# Circulation notices -------------------------------------------------------
+
+_NOTICE_TABLES = (
+    "checkout",
+    "patron_record",
+    "record_metadata",
+    "item_record",
+    "varfield",
+    "bib_record_item_record_link",
+    "subfield",
+    "holds",
+)
+
+
+def overdue_notices(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """Overdue notices of weeks one to seven for ``as_of``."""
+    return notices.overdue_notices(load_library(spark, source, _NOTICE_TABLES), as_of)
+
+
+def courtesy_notices(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """Courtesy reminders for loans due in two days."""
+    return notices.courtesy_notices(load_library(spark, source, _NOTICE_TABLES), as_of)
+
+
+def overdue_notice_backfill(
+    spark: SparkSession,
+    source: str,
+    first: date = date(2014, 6, 1),
+    last: date = SNAPSHOT_DAY,
+) -> DataFrame:
+    """Overdue notices of every day from ``first`` to ``last``."""
+    lib = load_library(spark, source, _NOTICE_TABLES)
+    return notices.overdue_notice_backfill(lib, first, last)
+
+
+def pickup_notices(spark: SparkSession, source: str) -> DataFrame:
+    """Pickup notices for holds on copies waiting on the hold shelf."""
+    lib = load_library(
+        spark,
+        source,
+        ("holds", "patron_record", "record_metadata", "item_record",
+         "bib_record_item_record_link", "subfield", "varfield"),
+    )
+    return notices.pickup_notices(lib)
+
+
+def holdshelf_items(spark: SparkSession, source: str) -> DataFrame:
+    """Copies on the hold shelf with their queue length."""
+    return notices.holdshelf_items(load_library(spark, source, ("item_record", "holds")))
+
+
+def loan_hold_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Exact hold-queue sizes per loan and linked title."""
+    lib = load_library(spark, source, ("checkout", "bib_record_item_record_link", "holds"))
+    return notices.loan_hold_counts(lib)
+
+
+def loans_due_offset(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """Loans due an exact number of weeks before ``as_of``."""
+    return notices.loans_due_offset(load_library(spark, source, ("checkout",)), as_of)
+
+
+def loan_days_late(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """Loans per loan rule and days past due."""
+    return notices.loan_days_late(load_library(spark, source, ("checkout",)), as_of)
+
+
+def loans_with_patrons(spark: SparkSession, source: str) -> DataFrame:
+    """Loans with patron and copy attributes."""
+    lib = load_library(spark, source, ("checkout", "patron_record", "item_record"))
+    return notices.loans_with_patrons(lib)
+
+
+def checkouts_on_day(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """Loans made on ``as_of``."""
+    return notices.checkouts_on_day(load_library(spark, source, ("checkout",)), as_of)
+
+
+def clean_barcodes(spark: SparkSession, source: str) -> DataFrame:
+    """Copy barcodes without spaces."""
+    return notices.clean_barcodes(load_library(spark, source, ("varfield",)))
+
+
+def loan_date_formats(spark: SparkSession, source: str) -> DataFrame:
+    """Printed date labels of every loan."""
+    return notices.loan_date_formats(load_library(spark, source, ("checkout",)))
+
+
+def patron_balances(spark: SparkSession, source: str) -> DataFrame:
+    """Patron balances rounded to cents."""
+    return notices.patron_balances(load_library(spark, source, ("patron_record",)))
+
+
+# Vendor exports ------------------------------------------------------------
+
+_EXPORT_TABLES = (
+    "bib_record",
+    "record_metadata",
+    "bib_record_item_record_link",
+    "item_record",
+    "varfield",
+    "subfield",
+    "bib_record_property",
+    "checkout",
+)
+
+
+def daily_checkout_export(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """The day's checkouts with patron, copy and title attributes."""
+    return exports.daily_checkout_export(load_library(spark, source, _EXPORT_TABLES), as_of)
+
+
+def holdings_export(spark: SparkSession, source: str) -> DataFrame:
+    """Barcoded copies whose primary title has an ISBN or UPC."""
+    return exports.holdings_export(load_library(spark, source, _EXPORT_TABLES))
+
+
+def exportable_items(spark: SparkSession, source: str) -> DataFrame:
+    """Copies the holdings export may send."""
+    lib = load_library(
+        spark, source, ("item_record", "varfield", "bib_record_item_record_link", "subfield")
+    )
+    return exports.exportable_items(lib)
+
+
+# Hold confirmations --------------------------------------------------------
+
+_HOLD_TABLES = (
+    "holds",
+    "subfield_view",
+    "record_metadata",
+    "bib_record_item_record_link",
+    "subfield",
+    "varfield",
+)
+
+
+def new_holds(spark: SparkSession, source: str, since: datetime = FIRST_CURSOR) -> DataFrame:
+    """Distinct new non-interlibrary holds after ``since`` with address and title."""
+    return holds.new_holds(load_library(spark, source, _HOLD_TABLES), since)
+
+
+def hold_digests(spark: SparkSession, source: str, since: datetime = FIRST_CURSOR) -> DataFrame:
+    """One confirmation body per address for the holds after ``since``."""
+    lib = load_library(spark, source, _HOLD_TABLES)
+    return holds.hold_digests(holds.new_holds(lib, since))
+
+
+def hold_cursor_next(spark: SparkSession, source: str, since: datetime = FIRST_CURSOR) -> DataFrame:
+    """The cursor a confirmation run after ``since`` saves."""
+    lib = load_library(spark, source, _HOLD_TABLES)
+    return holds.next_cursor(holds.new_holds(lib, since), since)
+
+
+def incremental_holds(spark: SparkSession, source: str, since: datetime = FIRST_CURSOR) -> DataFrame:
+    """Holds placed strictly after ``since``."""
+    return holds.incremental_holds(load_library(spark, source, ("holds",)), since)
+
+
+def hold_bibs(spark: SparkSession, source: str) -> DataFrame:
+    """Every hold resolved to its title."""
+    lib = load_library(spark, source, ("holds", "record_metadata", "bib_record_item_record_link"))
+    return holds.hold_bibs(lib)
+
+
+def hold_emails(spark: SparkSession, source: str) -> DataFrame:
+    """Holds paired with their patron's e-mail addresses."""
+    return holds.hold_emails(load_library(spark, source, ("holds", "subfield_view")))
