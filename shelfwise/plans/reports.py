@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions.config import FIRST_CURSOR, SNAPSHOT_DAY
-from shelfwise.operators import exports, holds, notices, records, usage
+from shelfwise.operators import categories, discovery, exports, holds, notices, records, usage
 from shelfwise.sources.library import load_library
 
 
@@ -267,3 +267,77 @@ def hold_bibs(spark: SparkSession, source: str) -> DataFrame:
 def hold_emails(spark: SparkSession, source: str) -> DataFrame:
     """Holds paired with their patron's e-mail addresses."""
     return holds.hold_emails(load_library(spark, source, ("holds", "subfield_view")))
+
+
+# Collection categories and new-title discovery -------------------------------
+
+_CATALOGUE_TABLES = (
+    "bib_record",
+    "record_metadata",
+    "bib_record_item_record_link",
+    "item_record",
+    "subfield",
+    "bib_record_property",
+)
+
+
+def bib_categories(spark: SparkSession, source: str) -> DataFrame:
+    """Every collection category each title satisfies."""
+    lib = load_library(
+        spark, source, ("bib_record", "bib_record_item_record_link", "item_record", "subfield")
+    )
+    return categories.bib_categories(lib)
+
+
+def new_titles_by_isbn(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 highest-numbered recent-year titles per ISBN list category."""
+    return discovery.new_titles_ranked(load_library(spark, source, _CATALOGUE_TABLES), "isbn")
+
+
+def new_titles_by_upc(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 highest-numbered recent-year titles per UPC list category."""
+    return discovery.new_titles_ranked(load_library(spark, source, _CATALOGUE_TABLES), "upc")
+
+
+def new_title_search_lists(spark: SparkSession, source: str) -> DataFrame:
+    """One line of cleaned identifiers per search-list category."""
+    lib = load_library(spark, source, _CATALOGUE_TABLES)
+    ranked = discovery.new_titles_ranked(lib, "isbn").unionByName(
+        discovery.new_titles_ranked(lib, "upc")
+    )
+    return discovery.new_title_search_lists(spark, ranked)
+
+
+def new_title_feed(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """Feed rows of every feed category for ``as_of``."""
+    return discovery.new_title_feed(load_library(spark, source, _CATALOGUE_TABLES), as_of)
+
+
+def feed_window_counts(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """Titles, entries and newest cataloguing time per feed category."""
+    lib = load_library(spark, source, _CATALOGUE_TABLES)
+    return discovery.feed_window_counts(spark, discovery.new_title_feed(lib, as_of))
+
+
+def recently_catalogued(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """Titles catalogued fewer than 30 days before ``as_of``."""
+    return discovery.recently_catalogued(load_library(spark, source, ("bib_record",)), as_of)
+
+
+def published_in_years(spark: SparkSession, source: str) -> DataFrame:
+    """Titles whose publication date mentions a new-title year."""
+    return discovery.published_in_years(load_library(spark, source, ("subfield",)))
+
+
+def call_number_range(spark: SparkSession, source: str) -> DataFrame:
+    """Titles whose call number lies in the TV-series range."""
+    lib = load_library(spark, source, ("subfield",))
+    return categories.call_number_range(lib, lo="791.4572", hi="791.4573")
+
+
+def items_by_location_code(spark: SparkSession, source: str) -> DataFrame:
+    """Copies shelved at DVD and Blu-ray locations."""
+    lib = load_library(spark, source, ("item_record",))
+    return categories.items_by_location_code(
+        lib, equals=("advdn", "abdn"), prefixes=("abd", "jbd"), contains=("dvd",)
+    )
