@@ -12,7 +12,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions.config import FIRST_CURSOR, SNAPSHOT_DAY
-from shelfwise.operators import categories, discovery, exports, holds, notices, records, usage
+from shelfwise.operators import (
+    categories,
+    discovery,
+    enrichment,
+    exports,
+    holds,
+    notices,
+    records,
+    usage,
+)
 from shelfwise.sources.library import load_library
 
 
@@ -341,3 +350,66 @@ def items_by_location_code(spark: SparkSession, source: str) -> DataFrame:
     return categories.items_by_location_code(
         lib, equals=("advdn", "abdn"), prefixes=("abd", "jbd"), contains=("dvd",)
     )
+
+
+# Covers, summaries and feed entries ------------------------------------------
+
+_FEED_TABLES = _CATALOGUE_TABLES + ("responses",)
+
+
+def _feed_and_responses(spark: SparkSession, source: str, as_of: date):
+    lib = load_library(spark, source, _FEED_TABLES)
+    return lib, discovery.new_title_feed(lib, as_of), lib.responses
+
+
+def feed_items(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """RSS entries of every feed category."""
+    _, feed, responses = _feed_and_responses(spark, source, as_of)
+    return enrichment.feed_items(feed, responses)
+
+
+def cover_gallery(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """Feed rows with a real medium cover, for the carousel."""
+    _, feed, responses = _feed_and_responses(spark, source, as_of)
+    return enrichment.cover_gallery(feed, responses).drop("cataloging_date_gmt")
+
+
+def enrichment_urls(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """Distinct provider URLs the feeds and carousel may ask for."""
+    lib = load_library(spark, source, _CATALOGUE_TABLES)
+    return enrichment.enrichment_urls(discovery.new_title_feed(lib, as_of))
+
+
+def summary_extracts(spark: SparkSession, source: str) -> DataFrame:
+    """Summary text of every cached provider summary document."""
+    return enrichment.summary_extracts(load_library(spark, source, ("responses",)).responses)
+
+
+def resolved_summaries(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+    """Provider summary per ISBN and UPC pair of the feed."""
+    _, feed, responses = _feed_and_responses(spark, source, as_of)
+    return enrichment.resolved_summaries(feed, responses)
+
+
+def cover_links(spark: SparkSession, source: str) -> DataFrame:
+    """Small and medium cover per title with an ISBN or UPC."""
+    lib = load_library(
+        spark, source, ("bib_record", "bib_record_item_record_link", "subfield", "responses")
+    )
+    return enrichment.title_cover_links(lib)
+
+
+def trimmed_summaries(spark: SparkSession, source: str) -> DataFrame:
+    """Catalogue summaries as the feeds print them."""
+    lib = load_library(spark, source, ("subfield", "record_metadata"))
+    return enrichment.trimmed_summaries(lib)
+
+
+def feed_display_titles(spark: SparkSession, source: str) -> DataFrame:
+    """Display title of every title."""
+    return enrichment.feed_display_titles(load_library(spark, source, ("bib_record_property",)))
+
+
+def catalogue_links(spark: SparkSession, source: str) -> DataFrame:
+    """Public catalogue link of every title."""
+    return enrichment.catalogue_links(load_library(spark, source, ("record_metadata",)))
