@@ -118,4 +118,4 @@ def money(amount: Column | str, scale: int = 2) -> Column:
 
 def money_text(amount: Column | str) -> Column:
     """Amount with exactly two decimals, as printed in notice files."""
-    return F.format_string("%.2f", _c(amount).cast("decimal(30,2)"))
+    return _c(amount).cast("decimal(30,2)").cast("string")
