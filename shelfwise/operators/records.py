@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import digest_title, notice_title, record_label
+from shelfwise.functions.text import clean_identifier, digest_title, notice_title, record_label
 from shelfwise.sources.library import Library
 
 # Attributes read from subfield rows: name -> (MARC tag(s), subfield letter or None for any).
@@ -258,3 +258,14 @@ def per_bib_attributes(lib: Library) -> DataFrame:
         *[F.coalesce(F.col(n), empty).alias(n) for n in _LIST_ATTRIBUTES],
         F.coalesce(F.col("has_issn"), F.lit(False)).alias("has_issn"),
     )
+
+
+def clean_identifiers(lib: Library) -> DataFrame:
+    """Distinct raw ISBN and UPC contents (020 and 024, any letter) and their cleaned form."""
+    sf = lib.subfield
+    return (
+        sf.filter(sf.marc_tag.isin("020", "024"))
+        .select("content")
+        .distinct()
+        .select("content", clean_identifier(F.col("content")).alias("cleaned"))
+    )

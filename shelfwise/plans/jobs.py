@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.config import (
     CATALOGUE_HOME_URL,
+    FIRST_CURSOR,
     LIBRARY_NAME,
     SNAPSHOT_DAY,
 )
 from shelfwise.functions.dates import file_stamp
 from shelfwise.functions.text import money_text, render_line
 from shelfwise.operators import discovery, enrichment, exports, notices, usage
+from shelfwise.operators import holds as holds_ops
+from shelfwise.sources import responses as responses_src
 from shelfwise.operators.categories import DEFAULT_CATEGORIES, category_table, feed_categories
 from shelfwise.session import new_run_dir
 from shelfwise.sinks.files import (
@@ -335,3 +338,105 @@ def library_load_validation(spark: SparkSession, source: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Hold confirmations ------------------------------------------------------------
+
+_HOLD_TABLES = (
+    "holds",
+    "subfield_view",
+    "record_metadata",
+    "bib_record_item_record_link",
+    "subfield",
+    "varfield",
+)
+
+
+def save_cursor(spark: SparkSession, state_dir: str, cursor: datetime) -> None:
+    """Append a cursor to the job's cursor log (the newest entry wins)."""
+    row = spark.createDataFrame([(cursor,)], "cursor timestamp_ntz")
+    row.write.mode("append").parquet(f"{state_dir}/cursor")
+
+
+def read_cursor(spark: SparkSession, state_dir: str) -> datetime:
+    """The saved cursor; a missing cursor log stops the run."""
+    path = f"{state_dir}/cursor"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        raise FileNotFoundError(f"no saved cursor at {path}")
+    value = spark.read.parquet(path).agg(F.max("cursor")).first()[0]
+    if value is None:
+        raise FileNotFoundError(f"empty cursor log at {path}")
+    return value
+
+
+def run_hold_confirmations(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+    """One incremental confirmation run over the state in ``state_dir``.
+
+    Reads the saved cursor, writes this run's digests to the outbox under the
+    cursor it started from, and only then saves the next cursor. A run that
+    fails before the cursor is saved is repeated from the same cursor and
+    rewrites the same outbox partition, so no digest is lost or doubled.
+    """
+    since = read_cursor(spark, state_dir)
+    lib = load_library(spark, source, _HOLD_TABLES)
+    new = holds_ops.new_holds(lib, since)
+    run_key = since.strftime("%Y-%m-%dT%H:%M:%S.%f")
+    outbox = f"{state_dir}/outbox"
+    (
+        holds_ops.hold_digests(new)
+        .withColumn("since", F.lit(run_key))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("since")
+        .parquet(outbox)
+    )
+    cursor = holds_ops.next_cursor(new, since).first()[0]
+    save_cursor(spark, state_dir, cursor)
+    return (
+        spark.read.parquet(outbox)
+        .filter(F.col("since") == run_key)
+        .select("email", "n_holds", "body")
+    )
+
+
+def hold_confirmation_run(
+    spark: SparkSession,
+    source: str,
+    state_dir: str | None = None,
+    first_cursor: datetime = FIRST_CURSOR,
+) -> DataFrame:
+    """Run the confirmation job; a new state folder starts at ``first_cursor``."""
+    if state_dir is None:
+        state_dir = new_run_dir(spark, "hold-confirmations")
+        save_cursor(spark, state_dir, first_cursor)
+    return run_hold_confirmations(spark, source, state_dir)
+
+
+def fetch_responses(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    as_of: date = SNAPSHOT_DAY,
+    fetcher=None,
+) -> DataFrame:
+    """Fetch the provider URLs the feeds need and the cache lacks, once each.
+
+    Answered URLs are appended to the response cache at ``out``; returns one
+    attempt row per URL (``status_code`` NULL when unanswered). Without a
+    fetcher nothing is requested (no provider configured).
+    """
+    lib = load_library(spark, source, _FEED_TABLES)
+    urls = enrichment.enrichment_urls(discovery.new_title_feed(lib, as_of))
+    attempts = responses_src.fetch_responses(
+        urls, lib.responses, fetcher or responses_src.offline_fetcher
+    )
+    base = _out(spark, out, "responses")
+    # The attempt log is written first, so the fetch runs exactly once even
+    # though both the cache append and the caller read its rows.
+    attempts.write.mode("overwrite").parquet(f"{base}/attempts")
+    logged = spark.read.parquet(f"{base}/attempts")
+    responses_src.append_responses(logged, f"{base}/responses")
+    return logged

@@ -413,3 +413,8 @@ def feed_display_titles(spark: SparkSession, source: str) -> DataFrame:
 def catalogue_links(spark: SparkSession, source: str) -> DataFrame:
     """Public catalogue link of every title."""
     return enrichment.catalogue_links(load_library(spark, source, ("record_metadata",)))
+
+
+def clean_identifiers(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct raw ISBN and UPC values with their cleaned form."""
+    return records.clean_identifiers(load_library(spark, source, ("subfield",)))
