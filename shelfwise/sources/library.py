@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from shelfwise.sources.schema import TABLE_NAMES, TABLE_SCHEMAS, compatible
 
-_EPOCH_NTZ = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+_EPOCH = datetime(1970, 1, 1)
 
 
 class SchemaMismatch(ValueError):
@@ -33,7 +33,8 @@ class SchemaMismatch(ValueError):
 
 def utc_wall_clock(instant: Column) -> Column:
     """UTC instant -> zone-free timestamp of its UTC wall clock (exact)."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH_NTZ)
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
 def as_instant(value: datetime) -> datetime:
