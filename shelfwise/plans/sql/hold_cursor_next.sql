@@ -1,0 +1,2 @@
+-- Newest placement time among the new holds, else the old cursor.
+SELECT coalesce(max(t), TIMESTAMP '2014-06-23 00:00:00') AS cursor FROM {new_holds} AS n

@@ -1,0 +1,8 @@
+-- One message body per address: a line per titled new hold, ordered by time, number, title.
+WITH lines AS (
+  SELECT email, t, bib_num, trim(title, ' :/.') AS title FROM {new_holds} AS n WHERE title IS NOT NULL
+)
+SELECT email, CAST(count(*) AS INTEGER) AS n_holds,
+       string_agg(chr(9) || title || ': https://catalog.example.org/record/C__Rb' || bib_num || chr(10), ''
+                  ORDER BY t, bib_num, title) AS body
+FROM lines GROUP BY email
