@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.predicates import call_number_in, code_matches, matched_test
+from shelfwise.functions.config import NEW_TITLE_YEARS
+from shelfwise.functions.predicates import call_number_in, code_matches, matched_test, published_in
 from shelfwise.sources.library import Library
 
 ColumnTest = Callable[[Column], Column]
@@ -172,39 +173,57 @@ def _any(test: Column) -> Column:
     return F.bool_or(F.coalesce(test, F.lit(False)))
 
 
-def bib_categories(lib: Library, categories=DEFAULT_CATEGORIES) -> DataFrame:
-    """``category, bib_record_id, ungated``: every category each title satisfies.
+def classified_titles(
+    lib: Library, categories=DEFAULT_CATEGORIES, years=None
+) -> DataFrame:
+    """Category matches of every title, with the title facts the new-title reports use.
 
-    Tests are exact and case-sensitive and NULL fails every test, negated ones
-    included. ``ungated`` is true for matches that skip the feed's year and
-    recency tests.
+    ``category, bib_record_id, ungated`` as in :func:`bib_categories`, plus
+    ``cataloging_date_gmt``, ``has_primary`` (some copy links to the title as
+    its primary title), the greatest ``isbn`` (020$a), ``isbn_any`` (any 020)
+    and ``upc`` (024$a), ``has_isbn_field``, ``has_upc_field`` and
+    ``recent_year`` (a 260$c or 264$c mentions one of ``years``).
+
+    One grouped pass over the primary copies and one over ``subfield`` serve
+    every category and every fact; columns a caller does not select are pruned
+    away by the optimizer.
     """
+    years = NEW_TITLE_YEARS if years is None else years
     cats = list(categories)
     link = lib.bib_record_item_record_link
     primary = link.filter(link.bibs_display_order == 0).select("bib_record_id", "item_record_id")
     items = lib.item_record.select(F.col("record_id").alias("item_record_id"), "location_code")
     loc = F.col("location_code")
-    copy_aggs = []
+    copy_aggs = [F.lit(True).alias("has_primary")]
     for k, c in enumerate(cats):
         if c.copy is not None:
             copy_aggs.append(_any(c.copy(loc)).alias(f"copy_{k}"))
         if c.ungated is not None:
             copy_aggs.append(_any(c.ungated(loc)).alias(f"ungated_{k}"))
     copy_flags = (
-        primary.join(items, "item_record_id").groupBy("bib_record_id").agg(*copy_aggs)
+        primary.join(items, "item_record_id", "left").groupBy("bib_record_id").agg(*copy_aggs)
     )
 
-    sf = lib.subfield.filter(F.col("marc_tag").isin("092", "022"))
-    is_call = (F.col("marc_tag") == "092") & (F.col("tag") == "a")
-    call = F.col("content")
-    field_aggs = [_any(F.col("marc_tag") == "022").alias("has_issn")]
+    tag, letter, content = F.col("marc_tag"), F.col("tag"), F.col("content")
+    sf = lib.subfield.filter(tag.isin("092", "022", "020", "024", "260", "264"))
+    is_call = (tag == "092") & (letter == "a")
+    is_date = tag.isin("260", "264") & (letter == "c")
+    field_aggs = [
+        _any(tag == "022").alias("has_issn"),
+        F.max(F.when((tag == "020") & (letter == "a"), content)).alias("isbn"),
+        F.max(F.when(tag == "020", content)).alias("isbn_any"),
+        F.max(F.when((tag == "024") & (letter == "a"), content)).alias("upc"),
+        _any(tag == "020").alias("has_isbn_field"),
+        _any((tag == "024") & (letter == "a")).alias("has_upc_field"),
+        _any(is_date & published_in(content, years)).alias("recent_year"),
+    ]
     for k, c in enumerate(cats):
         if c.call is not None:
-            field_aggs.append(_any(is_call & c.call(call)).alias(f"call_{k}"))
+            field_aggs.append(_any(is_call & c.call(content)).alias(f"call_{k}"))
     field_flags = sf.groupBy(F.col("record_id").alias("bib_record_id")).agg(*field_aggs)
 
     bibs = lib.bib_record.select(
-        F.col("record_id").alias("bib_record_id"), "language_code", "bcode2"
+        F.col("record_id").alias("bib_record_id"), "language_code", "bcode2", "cataloging_date_gmt"
     )
     flagged = (
         bibs.join(copy_flags, "bib_record_id", "left")
@@ -226,9 +245,43 @@ def bib_categories(lib: Library, categories=DEFAULT_CATEGORIES) -> DataFrame:
         matches.append(
             F.when(cond, F.struct(F.lit(c.slug).alias("category"), ungated.alias("ungated")))
         )
+    def flag(name: str):
+        return F.coalesce(F.col(name), F.lit(False)).alias(name)
+
     return flagged.select(
-        "bib_record_id", F.explode(F.array_compact(F.array(*matches))).alias("m")
-    ).select(F.col("m.category").alias("category"), "bib_record_id", F.col("m.ungated").alias("ungated"))
+        "bib_record_id",
+        "cataloging_date_gmt",
+        flag("has_primary"),
+        "isbn",
+        "isbn_any",
+        "upc",
+        flag("has_isbn_field"),
+        flag("has_upc_field"),
+        flag("recent_year"),
+        F.explode(F.array_compact(F.array(*matches))).alias("m"),
+    ).select(
+        F.col("m.category").alias("category"),
+        "bib_record_id",
+        F.col("m.ungated").alias("ungated"),
+        "cataloging_date_gmt",
+        "has_primary",
+        "isbn",
+        "isbn_any",
+        "upc",
+        "has_isbn_field",
+        "has_upc_field",
+        "recent_year",
+    )
+
+
+def bib_categories(lib: Library, categories=DEFAULT_CATEGORIES) -> DataFrame:
+    """``category, bib_record_id, ungated``: every category each title satisfies.
+
+    Tests are exact and case-sensitive and NULL fails every test, negated ones
+    included. ``ungated`` is true for matches that skip the feed's year and
+    recency tests.
+    """
+    return classified_titles(lib, categories).select("category", "bib_record_id", "ungated")
 
 
 def items_by_location_code(

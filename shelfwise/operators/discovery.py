@@ -1,8 +1,9 @@
 """New-title discovery: search lists and feeds per collection category.
 
-Both start from :func:`bib_categories` and a per-title fact table built in one
-grouped pass over ``subfield`` (greatest ISBN and UPC, whether a publication
-date mentions a recent year). All categories are computed at once: a
+Both start from :func:`classified_titles`: the category matches of every title
+with the facts these reports need (greatest ISBN and UPC, whether a
+publication date mentions a recent year, whether a copy links to the title),
+from one grouped pass over ``subfield``. All categories are computed at once: a
 ``category`` column replaces one query per category, so the field tables are
 scanned once however many categories there are.
 
@@ -20,49 +21,17 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.config import NEW_TITLE_YEARS, SNAPSHOT_DAY
 from shelfwise.functions.dates import age_days
-from shelfwise.functions.predicates import published_in
 from shelfwise.functions.text import clean_identifier
 from shelfwise.operators.categories import (
     DEFAULT_CATEGORIES,
-    bib_categories,
     category_table,
+    classified_titles,
     feed_categories,
     list_categories,
 )
 from shelfwise.sources.library import Library
 
 
-def title_facts(lib: Library, years=NEW_TITLE_YEARS) -> DataFrame:
-    """Per title with any identifier or date field: identifiers and the year test.
-
-    ``isbn`` is the greatest 020$a, ``isbn_any`` the greatest 020 of any
-    subfield letter, ``upc`` the greatest 024$a (binary string order, raw),
-    ``recent_year`` whether some 260$c or 264$c mentions one of ``years``.
-    """
-    sf = lib.subfield.filter(F.col("marc_tag").isin("020", "024", "260", "264"))
-    tag, letter, content = F.col("marc_tag"), F.col("tag"), F.col("content")
-    is_date = tag.isin("260", "264") & (letter == "c")
-    return sf.groupBy("record_id").agg(
-        F.max(F.when((tag == "020") & (letter == "a"), content)).alias("isbn"),
-        F.max(F.when(tag == "020", content)).alias("isbn_any"),
-        F.max(F.when((tag == "024") & (letter == "a"), content)).alias("upc"),
-        F.bool_or(tag == "020").alias("has_isbn_field"),
-        F.bool_or(F.coalesce((tag == "024") & (letter == "a"), F.lit(False))).alias("has_upc_field"),
-        F.bool_or(F.coalesce(is_date & published_in(content, years), F.lit(False))).alias(
-            "recent_year"
-        ),
-    )
-
-
-def _primary_titles(lib: Library) -> DataFrame:
-    link = lib.bib_record_item_record_link
-    return (
-        link.filter(link.bibs_display_order == 0)
-        .select(F.col("bib_record_id").alias("record_id"))
-        .distinct()
-    )
-
-
 def _bib_nums(lib: Library) -> DataFrame:
     rm = lib.record_metadata
     return rm.filter(rm.record_type_code == "b").select(
@@ -86,13 +55,11 @@ def new_titles_ranked(
     """
     cats = [c.slug for c in list_categories(categories, kind)]
     ident, present = ("isbn_any", "has_isbn_field") if kind == "isbn" else ("upc", "has_upc_field")
-    facts = title_facts(lib, years).filter(F.col("recent_year") & F.col(present))
     candidates = (
-        bib_categories(lib, categories)
+        classified_titles(lib, categories, years)
         .filter(F.col("category").isin(cats))
-        .select("category", F.col("bib_record_id").alias("record_id"))
-        .join(facts.select("record_id", F.col(ident).alias("identifier")), "record_id")
-        .join(_primary_titles(lib), "record_id", "left_semi")
+        .filter(F.col("recent_year") & F.col(present) & F.col("has_primary"))
+        .select("category", F.col("bib_record_id").alias("record_id"), F.col(ident).alias("identifier"))
         .join(_bib_nums(lib), "record_id", "left")
     )
     w = Window.partitionBy("category").orderBy(
@@ -157,15 +124,10 @@ def new_title_feed(
     """
     feeds = feed_categories(categories)
     days = F.create_map(*[x for c in feeds for x in (F.lit(c.slug), F.lit(c.feed_days))])
-    facts = title_facts(lib, years)
-    primary = _primary_titles(lib).withColumn("has_primary", F.lit(True))
-    bib = lib.bib_record.select(F.col("record_id"), "cataloging_date_gmt")
     classified = (
-        bib_categories(lib, categories)
+        classified_titles(lib, categories, years)
         .filter(F.col("category").isin([c.slug for c in feeds]))
         .withColumnRenamed("bib_record_id", "record_id")
-        .join(bib, "record_id")
-        .join(facts, "record_id", "left")
     )
     window_ok = age_days(F.col("cataloging_date_gmt"), as_of) < days[F.col("category")]
     gated = F.coalesce(window_ok & F.coalesce(F.col("recent_year"), F.lit(False)), F.lit(False))
@@ -182,12 +144,11 @@ def new_title_feed(
         F.col("best_author").alias("author"),
     )
     rows = (
-        qualified.join(primary, "record_id", "left")
-        .join(_bib_nums(lib), "record_id", "left")
+        qualified.join(_bib_nums(lib), "record_id", "left")
         .join(props, "record_id", "left")
         .join(summaries, "record_id", "left")
     )
-    linked = F.coalesce(F.col("has_primary"), F.lit(False))
+    linked = F.col("has_primary")
     return rows.select(
         "category",
         "bib_num",

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.config import CATALOGUE_RECORD_URL, PROVIDER_BASE_URL
+from shelfwise.session import materialize
 from shelfwise.functions.text import (
     catalogue_link,
     clean_identifier,
@@ -225,8 +226,10 @@ def feed_items(
 
     The cover is the first passing small cover, else the text ``None``; the
     text is the catalogue summary trimmed with a read-more link to the title,
-    else the provider summary.
+    else the provider summary. The feed rows drive three branches (covers,
+    summaries, entries), so they are materialized once.
     """
+    feed = materialize(feed)
     pairs = feed.select("isbn", "upc").distinct()
     covers = cover_links(pairs, responses).select("isbn", "upc", "small_cover")
     summaries = resolved_summaries(pairs, responses).withColumnRenamed("summary", "provider_summary")
@@ -253,6 +256,7 @@ def cover_gallery(
     feed: DataFrame, responses: DataFrame, link_base: str = CATALOGUE_RECORD_URL
 ) -> DataFrame:
     """Feed rows that have a passing medium cover, for the cover carousel."""
+    feed = materialize(feed)
     pairs = feed.select("isbn", "upc").distinct()
     covers = cover_links(pairs, responses).select("isbn", "upc", "medium_cover")
     rows = _pair_join(feed, covers, ["medium_cover"]).filter(F.col("medium_cover").isNotNull())

@@ -70,3 +70,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where one intermediate result feeds several branches of a plan (such
+    as the feed rows, which drive covers, summaries and the entries): it is
+    computed once, and a lost executor re-reads the copy instead of
+    recomputing the whole lineage.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "intermediate")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

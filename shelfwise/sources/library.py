@@ -120,14 +120,24 @@ class Library:
         return self.table("holds")
 
 
+# Stored schemas already checked in this process, by (application, format, path).
+_CHECKED: dict[tuple[str, str, str], T.StructType] = {}
+
+
 def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table with its declared schema after checking the stored one."""
+    """Read one table with its declared schema after checking the stored one.
+
+    The stored schema is inferred (from file footers) once per path and
+    application; later loads read with the declared schema directly.
+    """
     declared = TABLE_SCHEMAS[name]
     path = f"{source.rstrip('/')}/{name}.{fmt}"
-    stored = spark.read.format(fmt).load(path)
-    check_schema(name, stored.schema, declared)
-    # One listing of the files; identical types make the casts no-ops.
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    key = (spark.sparkContext.applicationId, fmt, path)
+    if key not in _CHECKED:
+        check_schema(name, spark.read.format(fmt).load(path).schema, declared)
+        _CHECKED[key] = declared
+    stored = _CHECKED[key]
+    return spark.read.format(fmt).schema(stored).load(path)
 
 
 def load_library(
