@@ -42,25 +42,29 @@ def _bib_nums(lib: Library) -> DataFrame:
 
 def new_titles_ranked(
     lib: Library,
-    kind: str,
+    kind: str | None = None,
     categories=DEFAULT_CATEGORIES,
     years=NEW_TITLE_YEARS,
     k: int = 20,
 ) -> DataFrame:
-    """``category, rank, bib_num, identifier`` for the ISBN or UPC search lists.
+    """``category, rank, bib_num, identifier`` for the ISBN and UPC search lists.
 
-    Candidates are classified titles with a recent-year publication date, an
-    identifier field and a primary copy link; no recency test applies. The
-    ISBN lists take the greatest 020 of any subfield letter, so a price can
-    win; the UPC lists take the greatest 024$a.
+    ``kind`` limits the result to the ``isbn`` or ``upc`` lists; by default
+    both are ranked in the same pass. Candidates are classified titles with a
+    recent-year publication date, an identifier field and a primary copy
+    link; no recency test applies. The ISBN lists take the greatest 020 of any
+    subfield letter, so a price can win; the UPC lists take the greatest 024$a.
     """
-    cats = [c.slug for c in list_categories(categories, kind)]
-    ident, present = ("isbn_any", "has_isbn_field") if kind == "isbn" else ("upc", "has_upc_field")
+    cats = list_categories(categories, kind)
+    isbn_lists = [c.slug for c in cats if c.list_kind == "isbn"]
+    is_isbn = F.col("category").isin(isbn_lists) if isbn_lists else F.lit(False)
+    identifier = F.when(is_isbn, F.col("isbn_any")).otherwise(F.col("upc"))
+    present = F.when(is_isbn, F.col("has_isbn_field")).otherwise(F.col("has_upc_field"))
     candidates = (
         classified_titles(lib, categories, years)
-        .filter(F.col("category").isin(cats))
-        .filter(F.col("recent_year") & F.col(present) & F.col("has_primary"))
-        .select("category", F.col("bib_record_id").alias("record_id"), F.col(ident).alias("identifier"))
+        .filter(F.col("category").isin([c.slug for c in cats]))
+        .filter(F.col("recent_year") & present & F.col("has_primary"))
+        .select("category", F.col("bib_record_id").alias("record_id"), identifier.alias("identifier"))
         .join(_bib_nums(lib), "record_id", "left")
     )
     w = Window.partitionBy("category").orderBy(

@@ -179,7 +179,6 @@ def resolved_summaries(pairs: DataFrame, responses: DataFrame) -> DataFrame:
     URL without a cached answer counts as ``''``. The UPC document is used only
     when the ISBN one gives nothing and the UPC is known.
     """
-    extracts = summary_extracts(responses)
     p = pairs.select("isbn", "upc").distinct()
     u_isbn = F.when(F.col("isbn").isNotNull(), summary_url("isbn", F.col("isbn")))
     u_upc = F.when(F.col("upc").isNotNull(), summary_url("upc", F.col("upc")))
@@ -195,7 +194,9 @@ def resolved_summaries(pairs: DataFrame, responses: DataFrame) -> DataFrame:
             )
         ).alias("c"),
     ).select("isbn", "upc", "c.prio", "c.url")
-    texts = long.join(extracts, "url", "left").select(
+    # Parse only the documents these pairs need, not the whole cache.
+    needed = responses.join(long.select("url").distinct(), "url", "left_semi")
+    texts = long.join(summary_extracts(needed), "url", "left").select(
         "isbn",
         "upc",
         "prio",

@@ -189,9 +189,7 @@ def new_title_search_lists(spark: SparkSession, source: str, out: str | None = N
         source,
         ("bib_record", "record_metadata", "bib_record_item_record_link", "item_record", "subfield"),
     )
-    ranked = discovery.new_titles_ranked(lib, "isbn").unionByName(
-        discovery.new_titles_ranked(lib, "upc")
-    )
+    ranked = discovery.new_titles_ranked(lib)
     lists = discovery.new_title_search_lists(spark, ranked)
     lines = lists.select(
         F.concat(F.col("category"), F.lit(".txt")).alias("file"),

@@ -311,9 +311,7 @@ def new_titles_by_upc(spark: SparkSession, source: str) -> DataFrame:
 def new_title_search_lists(spark: SparkSession, source: str) -> DataFrame:
     """One line of cleaned identifiers per search-list category."""
     lib = load_library(spark, source, _CATALOGUE_TABLES)
-    ranked = discovery.new_titles_ranked(lib, "isbn").unionByName(
-        discovery.new_titles_ranked(lib, "upc")
-    )
+    ranked = discovery.new_titles_ranked(lib)
     return discovery.new_title_search_lists(spark, ranked)
 
 
