@@ -156,3 +156,32 @@ def next_cursor(new: DataFrame, since: datetime) -> DataFrame:
     return new.agg(F.max("t").alias("_max")).select(
         F.coalesce(F.greatest(F.col("_max"), since_lit), since_lit).alias("cursor")
     )
+
+
+# Hold statuses grouped for queue reports: waiting, ready for pickup, in transit.
+READY_STATUSES = ("i", "b", "j")
+
+
+def hold_queue_sizes(lib: Library) -> DataFrame:
+    """Per title: its holds (title- and copy-level) by status, for purchasing and staffing.
+
+    ``bib_record_id, bib_num, holds, waiting, ready, in_transit, frozen,
+    interlibrary``. Copy-level holds count for the copy's primary title;
+    repeated holds rows count each time. Holds are counted per held record
+    first (map-side partial counts), so a bestseller's queue reaches the join
+    with its titles as one row, then the per-record counts are summed per title.
+    """
+    status = F.col("status")
+    counts = {
+        "holds": F.count(F.lit(1)),
+        "waiting": F.count(F.when(status == "0", 1)),
+        "ready": F.count(F.when(status.isin(list(READY_STATUSES)), 1)),
+        "in_transit": F.count(F.when(status == "t", 1)),
+        "frozen": F.count(F.when(F.col("is_frozen"), 1)),
+        "interlibrary": F.count(F.when(F.col("is_ill"), 1)),
+    }
+    per_record = lib.holds.groupBy("record_id").agg(*[c.alias(n) for n, c in counts.items()])
+    resolved = per_record.join(hold_targets(lib).select("record_id", "bib_record_id", "bib_num"), "record_id")
+    return resolved.groupBy("bib_record_id", "bib_num").agg(
+        *[F.sum(n).cast("bigint").alias(n) for n in counts]
+    )

@@ -416,3 +416,9 @@ def catalogue_links(spark: SparkSession, source: str) -> DataFrame:
 def clean_identifiers(spark: SparkSession, source: str) -> DataFrame:
     """Distinct raw ISBN and UPC values with their cleaned form."""
     return records.clean_identifiers(load_library(spark, source, ("subfield",)))
+
+
+def hold_queue_sizes(spark: SparkSession, source: str) -> DataFrame:
+    """Holds per title by status (waiting, ready, in transit, frozen, interlibrary)."""
+    lib = load_library(spark, source, ("holds", "record_metadata", "bib_record_item_record_link"))
+    return holds.hold_queue_sizes(lib)
