@@ -23,10 +23,16 @@ from shelfwise.functions.text import money_text, render_line
 from shelfwise.operators import discovery, enrichment, exports, notices, usage
 from shelfwise.operators import holds as holds_ops
 from shelfwise.sources import responses as responses_src
-from shelfwise.operators.categories import DEFAULT_CATEGORIES, category_table, feed_categories
+from shelfwise.operators.categories import (
+    DEFAULT_CATEGORIES,
+    category_table,
+    feed_categories,
+    list_categories,
+)
 from shelfwise.session import new_run_dir
 from shelfwise.sinks.files import (
     csv_quoted,
+    ensure_named_files,
     header_lines,
     number_lines,
     plain,
@@ -191,12 +197,15 @@ def new_title_search_lists(spark: SparkSession, source: str, out: str | None = N
     )
     ranked = discovery.new_titles_ranked(lib)
     lists = discovery.new_title_search_lists(spark, ranked)
-    lines = lists.select(
+    # An empty list is an empty file, not an empty line.
+    lines = lists.filter(F.length("search_list") > 0).select(
         F.concat(F.col("category"), F.lit(".txt")).alias("file"),
         F.lit(1).alias("line"),
         F.col("search_list").alias("text"),
     )
-    write_named_files(lines, _out(spark, out, "search-lists"))
+    path = _out(spark, out, "search-lists")
+    write_named_files(lines, path)
+    ensure_named_files(spark, path, [f"{c.slug}.txt" for c in list_categories(DEFAULT_CATEGORIES)])
     return lists
 
 

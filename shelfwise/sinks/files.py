@@ -110,3 +110,19 @@ def write_history(df: DataFrame, path: str, partition: str = "as_of") -> None:
         .partitionBy(partition)
         .parquet(path)
     )
+
+
+def ensure_named_files(spark: SparkSession, path: str, names: list[str]) -> None:
+    """Create an empty part for every expected file name that got no rows.
+
+    Only file-system entries are created on the driver; no data passes
+    through it. Used for outputs that must exist even when empty.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name in names:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path}/file={name}")
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            fs.mkdirs(folder)
+            fs.create(jvm.org.apache.hadoop.fs.Path(folder, "part-00000-empty.txt"), True).close()

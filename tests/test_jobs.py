@@ -108,8 +108,10 @@ def test_search_list_files(spark, data_dir, tmp_path):
     src = str(data_dir / "sf0.001")
     lists = {r.category: r.search_list for r in jobs.new_title_search_lists(spark, src, str(tmp_path)).collect()}
     files = _files(tmp_path)
-    assert {k[:-4]: v[0] for k, v in files.items()} == lists
+    assert {k[:-4]: (v[0] if v else "") for k, v in files.items()} == lists
     assert len(lists) == 20
+    for k, v in files.items():
+        assert len(v) <= 1
 
 
 def test_hold_limit_history_rerun_replaces_day(spark, data_dir, tmp_path):
