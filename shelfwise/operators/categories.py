@@ -174,7 +174,7 @@ def _any(test: Column) -> Column:
 
 
 def classified_titles(
-    lib: Library, categories=DEFAULT_CATEGORIES, years=None
+    lib: Library, categories=DEFAULT_CATEGORIES, years=None, strict: bool = False
 ) -> DataFrame:
     """Category matches of every title, with the title facts the new-title reports use.
 
@@ -184,6 +184,9 @@ def classified_titles(
     and ``upc`` (024$a), ``has_isbn_field``, ``has_upc_field`` and
     ``recent_year`` (a 260$c or 264$c mentions one of ``years``).
 
+    ``strict`` marks no match as ungated, so every feed title must pass the
+    year and recency tests.
+
     One grouped pass over the primary copies and one over ``subfield`` serve
     every category and every fact; columns a caller does not select are pruned
     away by the optimizer.
@@ -240,7 +243,9 @@ def classified_titles(
         if c.call is not None:
             cond = cond & F.coalesce(F.col(f"call_{k}"), F.lit(False))
         ungated = (
-            F.coalesce(F.col(f"ungated_{k}"), F.lit(False)) if c.ungated is not None else F.lit(False)
+            F.coalesce(F.col(f"ungated_{k}"), F.lit(False))
+            if c.ungated is not None and not strict
+            else F.lit(False)
         )
         matches.append(
             F.when(cond, F.struct(F.lit(c.slug).alias("category"), ungated.alias("ungated")))

@@ -118,19 +118,20 @@ def new_title_feed(
     as_of: date = SNAPSHOT_DAY,
     categories=DEFAULT_CATEGORIES,
     years=NEW_TITLE_YEARS,
+    strict: bool = False,
 ) -> DataFrame:
     """Feed rows: per feed category, recent-year titles catalogued in its window.
 
     A title qualifies when its age in days is below the category's window
     (future dates pass, NULL fails) and a publication date mentions a year;
-    ungated matches skip both tests. One row per distinct catalogue summary
+    ungated matches skip both tests unless ``strict``. One row per distinct catalogue summary
     (520$a), NULL when it has none. ISBN and UPC are the greatest 020$a and
     024$a, present only for titles with a primary copy link.
     """
     feeds = feed_categories(categories)
     days = F.create_map(*[x for c in feeds for x in (F.lit(c.slug), F.lit(c.feed_days))])
     classified = (
-        classified_titles(lib, categories, years)
+        classified_titles(lib, categories, years, strict)
         .filter(F.col("category").isin([c.slug for c in feeds]))
         .withColumnRenamed("bib_record_id", "record_id")
     )

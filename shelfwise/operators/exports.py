@@ -40,12 +40,15 @@ def _by_bib(df: DataFrame, value: str, alias: str) -> DataFrame:
     return df.select(F.col("record_id").alias("bib_record_id"), F.col(value).alias(alias))
 
 
-def daily_checkout_export(lib: Library, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def daily_checkout_export(
+    lib: Library, as_of: date = SNAPSHOT_DAY, distinct: bool = False
+) -> DataFrame:
     """Loans made on ``as_of`` with patron, copy and title attributes.
 
     One row per loan row, per link of its copy to a catalogued title (any
     display order) and per combination of the title's call numbers (092$a and
     the whole 092 field), control numbers and LCCNs (010 field and 010$a).
+    ``distinct`` drops repeated output rows.
     """
     start, end = day_bounds(as_of)
     loans = lib.between("checkout", "checkout_gmt", start, end).select(
@@ -88,7 +91,7 @@ def daily_checkout_export(lib: Library, as_of: date = SNAPSHOT_DAY) -> DataFrame
         .join(lccn_field, "bib_record_id", "left")
         .join(lccn_a, "bib_record_id", "left")
     )
-    return rows.select(
+    out = rows.select(
         record_label("p", F.col("patron_num")).alias("patron_record_num"),
         format_minute(F.col("checkout_gmt")).alias("checkout_date"),
         F.col("location_code").alias("item_location"),
@@ -101,15 +104,17 @@ def daily_checkout_export(lib: Library, as_of: date = SNAPSHOT_DAY) -> DataFrame
         F.coalesce("lccn_a", "lccn_f").alias("lccn"),
         F.col("language_code").alias("language"),
     )
+    return out.distinct() if distinct else out
 
 
-def holdings_export(lib: Library, min_barcode_len: int = 10) -> DataFrame:
+def holdings_export(lib: Library, min_barcode_len: int = 10, distinct: bool = False) -> DataFrame:
     """Every barcoded copy whose primary title has an ISBN or UPC.
 
     One row per title, primary copy, barcode, and combination of the title's
     020$a, 024$a, 092$a and 092 field rows, kept when the raw barcode has at
     least ``min_barcode_len`` characters (spaces count) and the combination has
     an ISBN or a UPC. The ISBN wins over the UPC; both are sent uncleaned.
+    ``distinct`` drops repeated output rows.
     """
     link = lib.bib_record_item_record_link
     primary = link.filter(link.bibs_display_order == 0).select("bib_record_id", "item_record_id")
@@ -130,11 +135,10 @@ def holdings_export(lib: Library, min_barcode_len: int = 10) -> DataFrame:
     )
     props = lib.bib_record_property.select("bib_record_id", "best_title")
 
+    # Copy-keyed joins first, then every title-keyed join on one partitioning.
+    copies = primary.join(items, "item_record_id").join(barcodes, "item_record_id")
     rows = (
-        bibs.join(identified, "bib_record_id", "left_semi")
-        .join(primary, "bib_record_id")
-        .join(items, "item_record_id")
-        .join(barcodes, "item_record_id")
+        copies.join(bibs.join(identified, "bib_record_id", "left_semi"), "bib_record_id")
         .join(isbn, "bib_record_id", "left")
         .join(upc, "bib_record_id", "left")
         .filter(F.col("isbn").isNotNull() | F.col("upc").isNotNull())
@@ -143,13 +147,14 @@ def holdings_export(lib: Library, min_barcode_len: int = 10) -> DataFrame:
         .join(bib_nums, "bib_record_id", "left")
         .join(props, "bib_record_id", "left")
     )
-    return rows.select(
+    out = rows.select(
         "barcode",
         F.coalesce("isbn", "upc").alias("isbn_field"),
         F.coalesce("call_a", "call_f").alias("call_number"),
         record_label("b", F.col("bib_num")).alias("bib_num"),
         F.col("best_title").alias("title"),
     )
+    return out.distinct() if distinct else out
 
 
 def exportable_items(lib: Library, min_barcode_len: int = 10) -> DataFrame:

@@ -17,12 +17,15 @@ from shelfwise.functions.dates import days_between
 from shelfwise.sources.library import Library
 
 
-def location_utilization(lib: Library) -> DataFrame:
+def location_utilization(
+    lib: Library, with_percent: bool = False, include_idle: bool = False
+) -> DataFrame:
     """Current loans and total copies per location code.
 
     Both sides are grouped before the join, so the join sees one row per
-    location. Locations with no loans, the NULL location and loans whose copy
-    is missing give no row.
+    location. By default locations with no loans, the NULL location and loans
+    whose copy is missing give no row; ``include_idle`` keeps every location
+    with copies (0 loans), and ``with_percent`` adds the share of copies out.
     """
     items = lib.item_record.select(F.col("id").alias("item_record_id"), "location_code")
     loans = (
@@ -32,11 +35,22 @@ def location_utilization(lib: Library) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("checked_out"))
     )
     copies = items.groupBy("location_code").agg(F.count(F.lit(1)).alias("total_items"))
-    return (
-        loans.join(copies, "location_code")
-        .select("location_code", "checked_out", "total_items")
-        .orderBy("location_code")
-    )
+    if include_idle:
+        joined = copies.filter(F.col("location_code").isNotNull()).join(loans, "location_code", "left")
+    else:
+        joined = loans.join(copies, "location_code")
+    cols = [
+        "location_code",
+        F.coalesce(F.col("checked_out"), F.lit(0)).alias("checked_out"),
+        "total_items",
+    ]
+    if with_percent:
+        cols.append(
+            F.round(F.coalesce(F.col("checked_out"), F.lit(0)) * 100.0 / F.col("total_items"), 2).alias(
+                "percent_out"
+            )
+        )
+    return joined.select(*cols).orderBy("location_code")
 
 
 def non_ill_holds(lib: Library) -> DataFrame:

@@ -252,3 +252,24 @@ def test_cursor_skips_equal_time_and_advances_on_untitled(tables):
     assert [(d.email, d.n_holds, d.body) for d in digests] == [
         ("a@example.org", 1, "\tDune: https://catalog.example.org/record/C__Rb1\n")
     ]
+
+
+def test_named_options(tables):
+    lib = tables(
+        record_metadata=[meta("p", 1), meta("i", 1), meta("b", 1)],
+        patron_record=[{"id": patron_id(1)}],
+        item_record=[
+            {"id": item_id(1), "record_id": item_id(1), "location_code": "afnw", "item_status_code": "!"},
+            {"id": item_id(2), "record_id": item_id(2), "location_code": "idle", "item_status_code": "-"},
+        ],
+        bib_record=[{"record_id": bib_id(1), "bcode2": "g", "cataloging_date_gmt": utc(2005, 1, 1)}],
+        bib_record_item_record_link=[
+            {"bib_record_id": bib_id(1), "item_record_id": item_id(1), "items_display_order": 0, "bibs_display_order": 0}
+        ],
+        holds=[_hold(1, 1, item_id(1), status="0"), _hold(2, 1, item_id(1), status="i")],
+        checkout=[_loan(1, 1, 1, utc(2014, 7, 1))],
+    )
+    rows = usage.location_utilization(lib, with_percent=True, include_idle=True).collect()
+    assert [(r.location_code, r.checked_out, r.percent_out) for r in rows] == [("afnw", 1, 100.0), ("idle", 0, 0.0)]
+    assert len(notices.pickup_notices(lib).collect()) == 2
+    assert len(notices.pickup_notices(lib, hold_statuses=("i",)).collect()) == 1
