@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.config import SNAPSHOT_DAY
 from shelfwise.functions.dates import day_bounds, format_minute
 from shelfwise.functions.text import record_label
-from shelfwise.operators.records import records_of_type, subfields
+from shelfwise.operators.records import explode_fields, field_lists, records_of_type
 from shelfwise.sources.library import Library
 
 DAILY_CHECKOUT_HEADER = (
@@ -36,10 +36,6 @@ DAILY_CHECKOUT_HEADER = (
 HOLDINGS_HEADER = ("itemid", "isbn", "bibrecordcallno", "bibrecordid", "title")
 
 
-def _by_bib(df: DataFrame, value: str, alias: str) -> DataFrame:
-    return df.select(F.col("record_id").alias("bib_record_id"), F.col(value).alias(alias))
-
-
 def daily_checkout_export(
     lib: Library, as_of: date = SNAPSHOT_DAY, distinct: bool = False
 ) -> DataFrame:
@@ -71,25 +67,24 @@ def daily_checkout_export(
     bib_nums = records_of_type(lib, "b").select(
         F.col("id").alias("bib_record_id"), F.col("record_num").alias("bib_num")
     )
-    call_a = _by_bib(subfields(lib, "092", "a"), "content", "call_a")
-    call_field = _by_bib(lib.varfield.filter(F.col("marc_tag") == "092"), "field_content", "call_f")
-    oclc = _by_bib(lib.varfield.filter(F.col("marc_tag") == "001"), "field_content", "oclc")
-    lccn_field = _by_bib(lib.varfield.filter(F.col("marc_tag") == "010"), "field_content", "lccn_f")
-    lccn_a = _by_bib(subfields(lib, "010", "a"), "content", "lccn_a")
-
     rows = (
         loans.join(patron_nums, "patron_record_id")
         .join(items, "item_record_id")
         .join(item_nums, "item_record_id")
         .join(links, "item_record_id")
         .join(bibs, "bib_record_id")
-        .join(props, "bib_record_id", "left")
-        .join(call_a, "bib_record_id", "left")
-        .join(call_field, "bib_record_id", "left")
-        .join(oclc, "bib_record_id", "left")
+    )
+    # The day's titles' fields, from one pass over each field table.
+    names = ["call_number", "call_field", "control_number", "lccn_field", "lccn"]
+    day_titles = loans.select("item_record_id").join(links, "item_record_id").select(
+        F.col("bib_record_id").alias("record_id")
+    )
+    lists = field_lists(lib, names, day_titles).withColumnRenamed("record_id", "bib_record_id")
+    rows = explode_fields(
+        rows.join(props, "bib_record_id", "left")
         .join(bib_nums, "bib_record_id", "left")
-        .join(lccn_field, "bib_record_id", "left")
-        .join(lccn_a, "bib_record_id", "left")
+        .join(lists, "bib_record_id", "left"),
+        names,
     )
     out = rows.select(
         record_label("p", F.col("patron_num")).alias("patron_record_num"),
@@ -98,10 +93,10 @@ def daily_checkout_export(
         F.col("material_code").alias("material_type"),
         F.col("checkout_statistic_group_code_num").alias("item_checkout_location"),
         record_label("i", F.col("item_num")).alias("item_record_num"),
-        F.coalesce("call_a", "call_f").alias("call_number"),
-        F.col("oclc").alias("oclc_number"),
+        F.coalesce("call_number", "call_field").alias("call_number"),
+        F.col("control_number").alias("oclc_number"),
         record_label("b", F.col("bib_num")).alias("bib_record_number"),
-        F.coalesce("lccn_a", "lccn_f").alias("lccn"),
+        F.coalesce("lccn", "lccn_field").alias("lccn"),
         F.col("language_code").alias("language"),
     )
     return out.distinct() if distinct else out
@@ -115,6 +110,9 @@ def holdings_export(lib: Library, min_barcode_len: int = 10, distinct: bool = Fa
     least ``min_barcode_len`` characters (spaces count) and the combination has
     an ISBN or a UPC. The ISBN wins over the UPC; both are sent uncleaned.
     ``distinct`` drops repeated output rows.
+
+    The title fields come from one pass over ``subfield`` and one over
+    ``varfield`` (per-title lists), joined once and expanded per combination.
     """
     link = lib.bib_record_item_record_link
     primary = link.filter(link.bibs_display_order == 0).select("bib_record_id", "item_record_id")
@@ -124,33 +122,30 @@ def holdings_export(lib: Library, min_barcode_len: int = 10, distinct: bool = Fa
     barcodes = vf.filter(
         (vf.varfield_type_code == "b") & (F.length(vf.field_content) >= min_barcode_len)
     ).select(F.col("record_id").alias("item_record_id"), F.col("field_content").alias("barcode"))
-    isbn = _by_bib(subfields(lib, "020", "a"), "content", "isbn")
-    upc = _by_bib(subfields(lib, "024", "a"), "content", "upc")
-    # Titles with neither identifier can never produce a row: drop them early.
-    identified = isbn.select("bib_record_id").unionByName(upc.select("bib_record_id"))
-    call_a = _by_bib(subfields(lib, "092", "a"), "content", "call_a")
-    call_field = _by_bib(vf.filter(F.col("marc_tag") == "092"), "field_content", "call_f")
+    lists = (
+        field_lists(lib, ["isbn", "upc", "call_number", "call_field"])
+        .filter((F.size("isbn") > 0) | (F.size("upc") > 0))
+        .withColumnRenamed("record_id", "bib_record_id")
+    )
     bib_nums = records_of_type(lib, "b").select(
         F.col("id").alias("bib_record_id"), F.col("record_num").alias("bib_num")
     )
     props = lib.bib_record_property.select("bib_record_id", "best_title")
-
     # Copy-keyed joins first, then every title-keyed join on one partitioning.
     copies = primary.join(items, "item_record_id").join(barcodes, "item_record_id")
+    titled = copies.join(bibs, "bib_record_id").join(lists, "bib_record_id")
+    rows = explode_fields(titled, ["isbn", "upc"]).filter(
+        F.col("isbn").isNotNull() | F.col("upc").isNotNull()
+    )
     rows = (
-        copies.join(bibs.join(identified, "bib_record_id", "left_semi"), "bib_record_id")
-        .join(isbn, "bib_record_id", "left")
-        .join(upc, "bib_record_id", "left")
-        .filter(F.col("isbn").isNotNull() | F.col("upc").isNotNull())
-        .join(call_a, "bib_record_id", "left")
-        .join(call_field, "bib_record_id", "left")
+        explode_fields(rows, ["call_number", "call_field"])
         .join(bib_nums, "bib_record_id", "left")
         .join(props, "bib_record_id", "left")
     )
     out = rows.select(
         "barcode",
         F.coalesce("isbn", "upc").alias("isbn_field"),
-        F.coalesce("call_a", "call_f").alias("call_number"),
+        F.coalesce("call_number", "call_field").alias("call_number"),
         record_label("b", F.col("bib_num")).alias("bib_num"),
         F.col("best_title").alias("title"),
     )

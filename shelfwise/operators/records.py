@@ -269,3 +269,72 @@ def clean_identifiers(lib: Library) -> DataFrame:
         .distinct()
         .select("content", clean_identifier(F.col("content")).alias("cleaned"))
     )
+
+
+def field_lists(lib: Library, names: list[str], titles: DataFrame | None = None) -> DataFrame:
+    """Per title, one list per named attribute: ``record_id, <name>...``.
+
+    Each list holds ``struct(v)`` entries, one per stored row (a NULL content
+    is kept as an entry), so :func:`explode_fields` rebuilds exactly the rows a
+    chain of left joins would give, from one scan of ``subfield`` and one of
+    ``varfield`` instead of one scan per attribute. ``titles`` (a frame with
+    ``record_id``) limits the work to those titles before the grouping.
+    """
+    parts = []
+    sub = {n: SUBFIELD_ATTRIBUTES[n] for n in names if n in SUBFIELD_ATTRIBUTES}
+    if sub:
+        sf = lib.subfield
+        tags = sorted({t for ts, _ in sub.values() for t in ts})
+        labels = []
+        for name, (ts, letter) in sub.items():
+            cond = sf.marc_tag.isin(list(ts))
+            if letter is not None:
+                cond = cond & (sf.tag == letter)
+            labels.append(F.when(cond, F.lit(name)))
+        parts.append(
+            sf.filter(sf.marc_tag.isin(tags)).select(
+                "record_id",
+                F.explode(F.array_compact(F.array(*labels))).alias("attribute"),
+                F.col("content").alias("value"),
+            )
+        )
+    var = {n: VARFIELD_ATTRIBUTES[n] for n in names if n in VARFIELD_ATTRIBUTES}
+    if var:
+        vf = lib.varfield
+        labels, selector = [], F.lit(False)
+        for name, (tag, type_code) in var.items():
+            cond = (vf.marc_tag == tag) if tag is not None else vf.marc_tag.isNull()
+            if type_code is not None:
+                cond = cond & (vf.varfield_type_code == type_code)
+            labels.append(F.when(cond, F.lit(name)))
+            selector = selector | cond
+        parts.append(
+            vf.filter(selector).select(
+                "record_id",
+                F.explode(F.array_compact(F.array(*labels))).alias("attribute"),
+                F.col("field_content").alias("value"),
+            )
+        )
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    if titles is not None:
+        long = long.join(titles.select("record_id").distinct(), "record_id", "left_semi")
+    attr = F.col("attribute")
+    return long.groupBy("record_id").agg(
+        *[
+            F.collect_list(F.when(attr == n, F.struct(F.col("value").alias("v")))).alias(n)
+            for n in names
+        ]
+    )
+
+
+def explode_fields(df: DataFrame, names: list[str]) -> DataFrame:
+    """One row per combination of the listed attributes' entries.
+
+    An empty or missing list counts once, as NULL, like a left join that
+    finds nothing.
+    """
+    for n in names:
+        df = df.withColumn(n, F.explode_outer(F.col(n))).withColumn(n, F.col(n)["v"])
+    return df
