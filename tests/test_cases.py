@@ -273,3 +273,29 @@ def test_named_options(tables):
     assert [(r.location_code, r.checked_out, r.percent_out) for r in rows] == [("afnw", 1, 100.0), ("idle", 0, 0.0)]
     assert len(notices.pickup_notices(lib).collect()) == 2
     assert len(notices.pickup_notices(lib, hold_statuses=("i",)).collect()) == 1
+
+
+def test_load_fails_on_missing_or_mistyped_column(spark, tmp_path):
+    import pytest
+
+    from shelfwise.sources.library import SchemaMismatch, read_table
+
+    good = spark.createDataFrame([(1, "b", 7)], "id bigint, record_type_code string, record_num int")
+    good.write.parquet(str(tmp_path / "record_metadata.parquet"))
+    with pytest.raises(SchemaMismatch, match="missing column creation_date_gmt"):
+        read_table(spark, str(tmp_path), "record_metadata")
+    spark.createDataFrame([("x", 1)], "record_id string, language_code int").write.parquet(
+        str(tmp_path / "bib_record.parquet")
+    )
+    with pytest.raises(SchemaMismatch, match="column record_id is string, declared bigint"):
+        read_table(spark, str(tmp_path), "bib_record")
+
+
+def test_widened_integer_columns_load(spark, tmp_path):
+    from shelfwise.sources.library import read_table
+
+    spark.createDataFrame(
+        [(1, 2, 3, 0)], "bib_record_id int, item_record_id int, items_display_order int, bibs_display_order int"
+    ).write.parquet(str(tmp_path / "bib_record_item_record_link.parquet"))
+    row = read_table(spark, str(tmp_path), "bib_record_item_record_link").first()
+    assert (row.bib_record_id, row.item_record_id) == (1, 2)
