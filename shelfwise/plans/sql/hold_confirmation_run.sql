@@ -1,0 +1,2 @@
+-- A first confirmation run from the first cursor: the digests of the holds placed after it.
+SELECT * FROM {hold_digests} AS d

@@ -1,0 +1,3 @@
+-- Every distinct confirmation line of the titled new holds after the start cursor.
+SELECT DISTINCT email, bib_num, t, trim(title, ' :/.') AS title
+FROM {new_holds} AS n WHERE title IS NOT NULL
