@@ -98,7 +98,10 @@ def new_holds_from(lib: Library, holds: DataFrame) -> DataFrame:
         "patron_record_id", "record_id", "placed_gmt"
     )
     targets = hold_targets(lib).select("record_id", "bib_record_id", "bib_num")
-    titles = bib_title_combos(lib).withColumnRenamed("record_id", "bib_record_id")
+    wanted = h.select("record_id").join(targets, "record_id").select(
+        F.col("bib_record_id").alias("record_id")
+    )
+    titles = bib_title_combos(lib, wanted).withColumnRenamed("record_id", "bib_record_id")
     return (
         h.join(patron_emails(lib), "patron_record_id")
         .join(targets, "record_id")

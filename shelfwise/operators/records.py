@@ -140,16 +140,22 @@ def primary_links(lib: Library) -> DataFrame:
     return link.filter(link.bibs_display_order == 0).select("bib_record_id", "item_record_id")
 
 
-def bib_title_combos(lib: Library) -> DataFrame:
+def bib_title_combos(lib: Library, titles: DataFrame | None = None) -> DataFrame:
     """``record_id, title`` per combination of a title's 245$a and brief-title rows.
 
     An absent side counts once, so a title with two 245$a rows and one brief
     title gives two rows; one with neither gives no row (a left join from the
     caller then supplies the single NULL row). The 245$a content wins; an empty
-    string does not fall back.
+    string does not fall back. ``titles`` (a frame with ``record_id``) limits
+    both sides to those titles before they are combined, so a daily notice
+    run does not combine the title fields of the whole catalogue.
     """
     s = subfields(lib, "245", "a").select(F.col("record_id"), F.col("content").alias("s"))
     v = varfields(lib, None, "t").select(F.col("record_id"), F.col("field_content").alias("v"))
+    if titles is not None:
+        wanted = titles.select("record_id").distinct()
+        s = s.join(wanted, "record_id", "left_semi")
+        v = v.join(wanted, "record_id", "left_semi")
     return s.join(v, "record_id", "full_outer").select(
         "record_id", F.coalesce("s", "v").alias("title")
     )
