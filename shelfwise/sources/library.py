@@ -115,10 +115,6 @@ class Library:
             raise AttributeError(name)
         return self.table(name)
 
-    @property
-    def hold(self) -> DataFrame:
-        return self.table("holds")
-
 
 # Stored schemas already checked in this process, by (application, format, path).
 _CHECKED: dict[tuple[str, str, str], T.StructType] = {}
