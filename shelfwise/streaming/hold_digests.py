@@ -59,8 +59,12 @@ def new_hold_lines(
     """
     h = holds.filter(
         (F.col("placed_gmt") > F.lit(as_instant(since))) & (F.col("is_ill") == F.lit(False))
-    ).select(
-        "patron_record_id", "record_id", utc_wall_clock(F.col("placed_gmt")).alias("t")
+    )
+    if late_tolerance:
+        # The watermark runs on the stored instant; the line keeps the wall clock.
+        h = h.withWatermark("placed_gmt", late_tolerance)
+    h = h.select(
+        "patron_record_id", "record_id", "placed_gmt", utc_wall_clock(F.col("placed_gmt")).alias("t")
     )
     targets = hold_targets(lib).select("record_id", "bib_record_id", "bib_num")
     titles = bib_title_combos(lib).withColumnRenamed("record_id", "bib_record_id")
@@ -69,10 +73,10 @@ def new_hold_lines(
         .join(targets, "record_id")
         .join(titles, "bib_record_id", "left")
         .filter(F.col("title").isNotNull())
-        .select(*LINE_KEY)
+        .select(*LINE_KEY, "placed_gmt")
     )
     if late_tolerance:
-        return lines.withWatermark("t", late_tolerance).dropDuplicatesWithinWatermark(list(LINE_KEY))
+        return lines.dropDuplicatesWithinWatermark(list(LINE_KEY))
     return lines.dropDuplicates(list(LINE_KEY))
 
 

@@ -174,3 +174,19 @@ def test_stream_delivers_each_line_once_across_restarts(spark, data_dir, tmp_pat
     want = holds.digest_lines(holds.new_holds(load_library(spark, src), datetime(2014, 6, 23)))
     want = want.select("email", "bib_num", "t", "title").distinct()
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_stream_with_late_tolerance_bounds_state_and_keeps_lines(spark, data_dir, tmp_path):
+    src = str(data_dir / "sf0.001")
+    landing = tmp_path / "landing"
+    spark.read.parquet(f"{src}/holds.parquet").write.parquet(str(landing / "a"))
+    lib = load_library(
+        spark, src, ("subfield_view", "record_metadata", "bib_record_item_record_link", "subfield", "varfield")
+    )
+    outbox = str(tmp_path / "outbox")
+    start_hold_digest_stream(
+        spark, f"{landing}/*", lib, outbox, str(tmp_path / "checkpoint"), late_tolerance="30 days"
+    ).awaitTermination()
+    got = delivered_lines(spark, outbox)
+    want = holds.digest_lines(holds.new_holds(load_library(spark, src), datetime(2014, 6, 23)))
+    assert sorted(got.collect()) == sorted(want.select("email", "bib_num", "t", "title").distinct().collect())
