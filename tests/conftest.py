@@ -22,7 +22,10 @@ def spark(tmp_path_factory):
         "local[*]",
         app_name="shelfwise-tests",
         shuffle_partitions=8,
-        extra_conf={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))},
+        extra_conf={
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
