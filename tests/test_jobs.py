@@ -190,3 +190,42 @@ def test_stream_with_late_tolerance_bounds_state_and_keeps_lines(spark, data_dir
     got = delivered_lines(spark, outbox)
     want = holds.digest_lines(holds.new_holds(load_library(spark, src), datetime(2014, 6, 23)))
     assert sorted(got.collect()) == sorted(want.select("email", "bib_num", "t", "title").distinct().collect())
+
+
+def test_stream_replay_of_an_uncommitted_batch_adds_nothing(spark, data_dir, tmp_path):
+    src = str(data_dir / "sf0.001")
+    landing = tmp_path / "landing"
+    holds_df = spark.read.parquet(f"{src}/holds.parquet")
+    holds_df.write.parquet(str(landing / "a"))
+    lib = load_library(
+        spark, src, ("subfield_view", "record_metadata", "bib_record_item_record_link", "subfield", "varfield")
+    )
+    outbox, checkpoint = str(tmp_path / "outbox"), tmp_path / "checkpoint"
+    start_hold_digest_stream(spark, f"{landing}/*", lib, outbox, str(checkpoint)).awaitTermination()
+    before = sorted(delivered_lines(spark, outbox).collect())
+    # Simulate a crash after the outbox write but before the batch commit:
+    # drop the last commit marker (made by this test's run) and restart.
+    commits = sorted((checkpoint / "commits").iterdir(), key=lambda p: int(p.name) if p.name.isdigit() else -1)
+    last = [p for p in commits if p.name.isdigit()][-1]
+    last.unlink()
+    checksum = last.parent / f".{last.name}.crc"
+    if checksum.exists():
+        checksum.unlink()
+    start_hold_digest_stream(spark, f"{landing}/*", lib, outbox, str(checkpoint)).awaitTermination()
+    after = sorted(delivered_lines(spark, outbox).collect())
+    assert after == before and len(after) == len(set(after))
+
+
+def test_confirmation_rerun_after_lost_cursor_rewrites_same_digests(spark, data_dir, tmp_path):
+    src = str(data_dir / "sf0.001")
+    state = tmp_path / "state"
+    jobs.save_cursor(spark, str(state), datetime(2014, 6, 23))
+    first = sorted(jobs.run_hold_confirmations(spark, src, str(state)).collect())
+    # Simulate a failure before the cursor save: remove the newest cursor entry
+    # this test's run appended, then run again from the old cursor.
+    entries = sorted((state / "cursor").glob("part-*"), key=lambda p: p.stat().st_mtime)
+    entries[-1].unlink()
+    again = sorted(jobs.run_hold_confirmations(spark, src, str(state)).collect())
+    assert again == first
+    outbox = spark.read.parquet(str(state / "outbox"))
+    assert outbox.count() == len(first)
