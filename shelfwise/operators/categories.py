@@ -174,7 +174,11 @@ def _any(test: Column) -> Column:
 
 
 def classified_titles(
-    lib: Library, categories=DEFAULT_CATEGORIES, years=None, strict: bool = False
+    lib: Library,
+    categories=DEFAULT_CATEGORIES,
+    years=None,
+    strict: bool = False,
+    titles: DataFrame | None = None,
 ) -> DataFrame:
     """Category matches of every title, with the title facts the new-title reports use.
 
@@ -185,7 +189,8 @@ def classified_titles(
     ``recent_year`` (a 260$c or 264$c mentions one of ``years``).
 
     ``strict`` marks no match as ungated, so every feed title must pass the
-    year and recency tests.
+    year and recency tests. ``titles`` (a frame with ``record_id``) limits the
+    classification to those titles before any grouping.
 
     One grouped pass over the primary copies and one over ``subfield`` serve
     every category and every fact; columns a caller does not select are pruned
@@ -203,12 +208,18 @@ def classified_titles(
             copy_aggs.append(_any(c.copy(loc)).alias(f"copy_{k}"))
         if c.ungated is not None:
             copy_aggs.append(_any(c.ungated(loc)).alias(f"ungated_{k}"))
+    wanted = None
+    if titles is not None:
+        wanted = titles.select(F.col("record_id").alias("bib_record_id")).distinct()
+        primary = primary.join(wanted, "bib_record_id", "left_semi")
     copy_flags = (
         primary.join(items, "item_record_id", "left").groupBy("bib_record_id").agg(*copy_aggs)
     )
 
     tag, letter, content = F.col("marc_tag"), F.col("tag"), F.col("content")
     sf = lib.subfield.filter(tag.isin("092", "022", "020", "024", "260", "264"))
+    if wanted is not None:
+        sf = sf.join(wanted.withColumnRenamed("bib_record_id", "record_id"), "record_id", "left_semi")
     is_call = (tag == "092") & (letter == "a")
     is_date = tag.isin("260", "264") & (letter == "c")
     field_aggs = [
@@ -228,6 +239,8 @@ def classified_titles(
     bibs = lib.bib_record.select(
         F.col("record_id").alias("bib_record_id"), "language_code", "bcode2", "cataloging_date_gmt"
     )
+    if wanted is not None:
+        bibs = bibs.join(wanted, "bib_record_id", "left_semi")
     flagged = (
         bibs.join(copy_flags, "bib_record_id", "left")
         .join(field_flags, "bib_record_id", "left")

@@ -30,6 +30,7 @@ from shelfwise.operators.categories import (
     feed_categories,
     list_categories,
 )
+from shelfwise.session import materialize
 from shelfwise.sources.library import Library
 
 
@@ -131,7 +132,9 @@ def new_title_feed(
     feeds = feed_categories(categories)
     days = F.create_map(*[x for c in feeds for x in (F.lit(c.slug), F.lit(c.feed_days))])
     classified = (
-        classified_titles(lib, categories, years, strict)
+        classified_titles(
+            lib, categories, years, strict, materialize(feed_candidates(lib, as_of, feeds, strict))
+        )
         .filter(F.col("category").isin([c.slug for c in feeds]))
         .withColumnRenamed("bib_record_id", "record_id")
     )
@@ -167,6 +170,34 @@ def new_title_feed(
     )
 
 
+def feed_candidates(lib: Library, as_of: date, feeds, strict: bool = False) -> DataFrame:
+    """``record_id`` of every title that can enter a feed on ``as_of``.
+
+    A title qualifies only if catalogued within the widest feed window or, for
+    categories with ungated copies, if it has such a copy. Classifying just
+    these titles keeps the daily feed run from grouping the whole catalogue.
+    """
+    widest = max(c.feed_days for c in feeds)
+    recent = lib.bib_record.filter(age_days(F.col("cataloging_date_gmt"), as_of) < widest).select(
+        "record_id"
+    )
+    gates = [c.ungated for c in feeds if c.ungated is not None]
+    if strict or not gates:
+        return recent
+    link = lib.bib_record_item_record_link
+    primary = link.filter(link.bibs_display_order == 0).select("bib_record_id", "item_record_id")
+    items = lib.item_record.select(F.col("record_id").alias("item_record_id"), "location_code")
+    loc = F.col("location_code")
+    test = gates[0](loc)
+    for g in gates[1:]:
+        test = test | g(loc)
+    ungated = (
+        primary.join(items.filter(F.coalesce(test, F.lit(False))), "item_record_id")
+        .select(F.col("bib_record_id").alias("record_id"))
+    )
+    return recent.unionByName(ungated)
+
+
 def feed_window_counts(
     spark: SparkSession, feed: DataFrame, categories=DEFAULT_CATEGORIES
 ) -> DataFrame:
