@@ -229,3 +229,24 @@ def test_confirmation_rerun_after_lost_cursor_rewrites_same_digests(spark, data_
     assert again == first
     outbox = spark.read.parquet(str(state / "outbox"))
     assert outbox.count() == len(first)
+
+
+def test_fetch_asks_each_missing_url_once_and_appends_answers(spark, data_dir, tmp_path):
+    src = str(data_dir / "sf0.001")
+    asked = tmp_path / "asked"
+    asked.mkdir()
+
+    def stub(url: str):
+        # Made-up provider answers for the test; each call leaves a marker file.
+        (asked / str(abs(hash(url)))).write_text(url)
+        return (200, "image/gif", b"x" * 200) if "sc.gif" in url else None
+
+    attempts = jobs.fetch_responses(spark, src, str(tmp_path / "out"), fetcher=stub).collect()
+    urls = [a.url for a in attempts]
+    assert len(urls) == len(set(urls))
+    cached = {r.url for r in spark.read.parquet(f"{src}/responses.parquet").select("url").collect()}
+    assert not set(urls) & cached
+    assert sorted(p.read_text() for p in asked.iterdir()) == sorted(urls)
+    appended = spark.read.parquet(str(tmp_path / "out" / "responses")).collect()
+    assert sorted(r.url for r in appended) == sorted(u for u in urls if "sc.gif" in u)
+    assert all(r.status_code == 200 and len(r.body) == 200 for r in appended)
