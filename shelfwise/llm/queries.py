@@ -9,14 +9,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.main_text import extract_main_text
 from shelfwise.llm.near_duplicates import Similarity, near_duplicate_groups
 from shelfwise.llm.packing import SequenceLimits, cut_documents, pack_pieces
+from shelfwise.llm.quality_classifier import quality_score, train
 from shelfwise.llm.repetition import judge_repetition
 from shelfwise.llm.sentence_pieces import encode_texts
 from shelfwise.llm.token_counts import count_tokens
+from shelfwise.llm.web_archive import read_archive, write_archive
+from shelfwise.session import new_run_dir
+
+#: Score from which on a text counts as good.
+LEAST_QUALITY = 0.3
 
 
 def vocabulary(name: str) -> str:
@@ -55,3 +62,35 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, marking those over a 1024-token context."""
     counts = count_tokens(documents(spark, folder), vocabulary("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to a content-addressed archive and read its records back."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    archive = write_archive(pages, new_run_dir(spark, "web-archive"), captured="2014-06-30T00:00:00Z")
+    return read_archive(spark, archive).select(
+        F.col("record_id").cast(pages.schema["page_id"].dataType).alias("page_id"),
+        F.col("payload_bytes").cast("long").alias("payload_bytes"),
+        F.col("payload_sha1").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast(pages.schema["page_id"].dataType).alias("refers_to"),
+    )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def fold() -> Column:
+    """The fold of a document, 0 to 4; fold 0 is held out from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of every document, learned from the labels outside the held-out fold."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = train(docs, labels.filter(fold() != 0))
+    scored = docs.select("doc_id", (fold() == 0).alias("held_out"), quality_score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
