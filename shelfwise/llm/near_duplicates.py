@@ -228,5 +228,5 @@ def keep_one_of_each_group(
     docs: DataFrame, rule: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The documents without those that duplicate another one, with all their columns."""
-    dropped = near_duplicate_groups(docs, rule, id_col, text_col).filter("not kept").select(id_col)
+    dropped = materialize(near_duplicate_groups(docs, rule, id_col, text_col).filter("not kept").select(id_col))
     return docs.join(dropped, id_col, "left_anti")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.main_text import extract_main_text
 from shelfwise.llm.near_duplicates import Similarity, near_duplicate_groups
 from shelfwise.llm.packing import SequenceLimits, cut_documents, pack_pieces
+from shelfwise.llm.personal_data import personal_data_spans
 from shelfwise.llm.quality_classifier import quality_score, train
 from shelfwise.llm.repetition import judge_repetition
 from shelfwise.llm.sentence_pieces import encode_texts
@@ -94,3 +95,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = train(docs, labels.filter(fold() != 0))
     scored = docs.select("doc_id", (fold() == 0).alias("held_out"), quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document, with a digest of the strict matches."""
+    found = personal_data_spans(documents(spark, folder))
+    return found.withColumn("base_sha256", F.sha2("strict_spans", 256)).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"
+    )
