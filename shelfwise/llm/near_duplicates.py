@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.shingle_sketch import (
     SketchShape,
+    WordHashes,
     band_keys,
     set_digest,
     shingle_set,
     similarity,
     sketch,
-    word_hashes,
 )
 from shelfwise.llm.texts import slices, struct_array, utf8
 from shelfwise.session import materialize
@@ -56,9 +56,7 @@ class Similarity:
 
 def _sets(texts: list[bytes], size: int, known) -> list[np.ndarray]:
     """Shingle sets of texts, after lower-casing A-Z."""
-    words = [text.lower().split() for text in texts]
-    known.learn(words)
-    return [shingle_set(np.fromiter(map(known.__getitem__, w), np.uint64, len(w)), size) for w in words]
+    return [shingle_set(known.of(text.lower().split()), size) for text in texts]
 
 
 def _lists(arrays: list[np.ndarray], kind) -> pa.ListArray:
@@ -71,7 +69,7 @@ def text_sketches(docs: DataFrame, rule: Similarity, id_col: str, text_col: str)
 
     @F.arrow_udf("n_shingles long, class_key binary, registers binary, bands array<long>")
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = word_hashes()
+        known = WordHashes()
         for batch in batches:
             yield pa.concat_arrays([one(utf8(part), known) for part in slices(batch)] or [one([], known)])
 
@@ -141,7 +139,7 @@ def _linked_with(sets: list[np.ndarray], percent: int) -> np.ndarray:
         has[owner[low:high], at[low:high] - start] = 1
         common += has @ has.T
     union = sizes[:, None] + sizes[None] - common
-    linked = 100 * common.astype(np.float64) >= percent * union
+    linked = (100 * common.astype(np.float64) >= percent * union) & (union > 0)
     np.fill_diagonal(linked, True)
     label = np.arange(n)
     while True:
@@ -167,7 +165,8 @@ def family_links(members: DataFrame, rule: Similarity) -> DataFrame:
     ids = members.schema["id"].dataType
 
     def compare(group: pa.Table) -> pa.Table:
-        sets = [np.array(s, np.int64) for s in group.column("shingles").to_pylist()]
+        shingles = group.column("shingles").combine_chunks()
+        sets = np.split(shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths().to_numpy())[:-1])
         registers = np.frombuffer(b"".join(group.column("registers").to_pylist()), np.uint16).reshape(len(sets), -1)
         label = links_within(sets, registers, rule)
         at = np.flatnonzero(label != np.arange(len(label)))
@@ -200,7 +199,7 @@ def near_duplicate_groups(
 
     @F.arrow_udf("array<long>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = word_hashes()
+        known = WordHashes()
         for batch in batches:
             sets = [s for part in slices(batch) for s in _sets(utf8(part), rule.words, known)]
             yield _lists([s.view(np.int64) for s in sets], np.int64)
@@ -209,7 +208,7 @@ def near_duplicate_groups(
     wanted = wanted.join(candidates.select("id").distinct(), "id", "left_semi")
     sets = wanted.select("id", shingles("_text").alias("shingles"))
     sketched = texts.join(own, ["class_key", "id"], "left_semi").select("id", "registers")
-    members = candidates.join(sketched, "id").join(sets.filter(F.size("shingles") > 0), "id")
+    members = candidates.join(sketched, "id").join(sets, "id")
     labels = connected_components(materialize(family_links(members, rule)))
     return (
         texts.select("id", "n_shingles", "class_key")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.shingle_sketch import ODD, mixed, word_hashes
+from shelfwise.llm.shingle_sketch import ODD, WordHashes, mixed
 from shelfwise.llm.texts import struct_array, utf8
 
 ROWS = 3
@@ -98,7 +98,7 @@ def paragraphs(text: bytes, known) -> np.ndarray:
     lines = [words for line in text.split(b"\n") if (words := line.split())]
     if not lines:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter((known[w] for words in lines for w in words), np.uint64, sum(map(len, lines)))
+    hashes = known.of([word for words in lines for word in words])
     ends = hashes % np.uint64(WORDS_PER_CUT) == 0
     ends[np.cumsum([len(words) for words in lines]) - 1] = True
     starts = np.concatenate(([0], np.flatnonzero(ends)[:-1] + 1))
@@ -110,7 +110,6 @@ def paragraphs(text: bytes, known) -> np.ndarray:
 
 
 def _digests(texts: list[bytes], known) -> tuple[np.ndarray, np.ndarray]:
-    known.learn([text.split() for text in texts])
     parts = [paragraphs(text, known) for text in texts]
     return np.concatenate([np.empty(0, np.uint64), *parts]), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
 
@@ -147,7 +146,7 @@ def compare_versions(
 
     @F.arrow_udf(", ".join(fields))
     def compare(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        known = word_hashes()
+        known = WordHashes()
         for columns in batches:
             starts = range(0, max(1, len(columns[0])), rows)
             yield pa.concat_arrays([one([utf8(c.slice(s, rows)) for c in columns], known) for s in starts])

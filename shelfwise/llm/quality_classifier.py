@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.shingle_sketch import word_hashes
+from shelfwise.llm.shingle_sketch import WordHashes
 from shelfwise.llm.texts import slices, utf8
 from shelfwise.session import materialize
 
@@ -75,11 +75,9 @@ def structure(text: bytes, words: list[bytes], distinct: int) -> list[float]:
 def _features(texts: list[bytes], metadata: np.ndarray, known) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Feature numbers and values of each text."""
     places, values = [], []
-    words = [text.lower().split() for text in texts]
-    known.learn(words)
     first_word = len(STRUCTURE) + metadata.shape[1]
-    for text, own, extra in zip(texts, words, metadata):
-        hashed = np.fromiter(map(known.__getitem__, own), np.uint64, len(own)) >> np.uint64(64 - WORD_BITS)
+    for text, extra in zip(texts, metadata):
+        hashed = known.of(text.lower().split()) >> np.uint64(64 - WORD_BITS)
         # A text's word part has length 1, whatever the number of its words.
         distinct = np.unique(hashed).astype(np.int64)
         places.append(np.concatenate([np.arange(first_word), first_word + distinct]))
@@ -170,7 +168,7 @@ def train(
     chosen = texts.join(materialize(sample), "_id").select("_id", "_label", "_text", *metadata)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_hashes()
+        known = WordHashes()
         for batch in batches:
             for part in slices(batch):
                 extra = _metadata([part.column(m) for m in metadata], len(part))
@@ -202,7 +200,7 @@ def quality_score(docs: DataFrame, model: FactorisationMachine, text_col: str =
 
     @F.arrow_udf("double")
     def score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        known = word_hashes()
+        known = WordHashes()
         for columns in batches:
             texts, *extra = columns if metadata else (columns,)
             scores = []

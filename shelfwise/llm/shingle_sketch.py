@@ -18,8 +18,6 @@ from functools import lru_cache
 import numpy as np
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from shelfwise.llm.token_counts import UnitCache
-
 MANTISSA_BITS = 10
 
 #: Chance that two different least hashes of a bucket have the same register.
@@ -35,9 +33,22 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(entries: int = 500_000) -> UnitCache:
-    """A bounded memory of the 64-bit hashes of words."""
-    return UnitCache(lambda words: map(xxh3_64_intdigest, words), entries=entries)
+class WordHashes(dict):
+    """The 64-bit hashes of words, remembered up to a number of entries."""
+
+    def __init__(self, entries: int = 300_000):
+        super().__init__()
+        self.entries = entries
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.entries:
+            self.clear()
+        self[word] = number = xxh3_64_intdigest(word)
+        return number
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """The hashes of a sequence of words."""
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
