@@ -14,16 +14,19 @@ fraction of a percent of what a single global packing reaches, at any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.texts import slices, utf8
-from shelfwise.llm.token_counts import UnitCache, load_tokenizer, read_text
+from shelfwise.llm.token_counts import load_tokenizer, read_text
 from shelfwise.session import materialize
 
 ID = np.dtype("<u4")
@@ -52,28 +55,73 @@ class SequenceLimits:
         return np.array([self.tokens, documents, self.attention or self.tokens**2], np.float64)
 
 
-def _encoder(tokenizer, known: dict[bytes, bytes]):
-    """Encodes words to the bytes of their ids.
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies.
 
-    A full stop or comma after a letter is a pre-token of its own, so such words
-    share the ids of the word without it.
+    Printable bytes stand for themselves, the others for characters from U+0100 on.
     """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
-    def ended(word: bytes) -> bool:
-        return word[-1:] in (b".", b",") and word[-2:-1].isalpha()
 
-    def encode(words: list[bytes]) -> Iterable[bytes]:
-        stems = {w[:-1] if ended(w) else w for w in words} | {b".", b","}
-        new = [s for s in stems if s not in known]
-        found = tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)
-        ids = dict(zip(new, (np.array(e.ids, ID).tobytes() for e in found)))
+#: Stands for the end of a word in :func:`_word_encoding`; no word of letters holds it.
+WORD_END = "\0"
 
-        def of(word: bytes) -> bytes:
-            return ids[word] if word in ids else known[word]
 
-        return [of(w[:-1]) + of(w[-1:]) if ended(w) else of(w) for w in words]
+def _word_encoding(definition: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """An encoding of single words by the tokenizer's own merges, and its ids in the vocabulary.
 
-    return encode
+    It applies the merges by rank and gives the tokenizer's ids for a word of
+    letters that needs no normalizing, several times faster than the full tokenizer.
+    """
+    model = json.loads(definition)["model"]
+    suffix, characters = model["end_of_word_suffix"], _byte_characters()
+    byte_of = {c: bytes([b]) for b, c in characters.items()}
+    tokens = [characters[b] for b in range(256)] + [characters[b] + suffix for b in range(256)]
+    tokens += ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+
+    def written(token: str) -> bytes:
+        ended = token.endswith(suffix)
+        return b"".join(map(byte_of.__getitem__, token.removesuffix(suffix))) + WORD_END.encode() * ended
+
+    ranks = {written(token): rank for rank, token in enumerate(tokens)}
+    encoding = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    return encoding, np.array([model["vocab"].get(token, 0) for token in tokens], ID)
+
+
+#: Marks that never share a pre-token with the letters before them.
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~\\"
+
+
+class WordIds(dict):
+    """The ids of words as bytes; unknown words are encoded when first asked for.
+
+    Marks that follow a letter are a pre-token of their own, so words that differ
+    only in them share the ids of their letters. Starts anew after ``entries``
+    words, which bounds the memory and changes no result.
+    """
+
+    def __init__(self, definition: str, entries: int = 400_000):
+        super().__init__()
+        self.tokenizer, self.entries = load_tokenizer(definition), entries
+        self.letters, vocabulary = _word_encoding(definition)
+        self.written = [number.tobytes() for number in vocabulary]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.entries:
+            self.clear()
+        stem = word.rstrip(MARKS)
+        if stem and stem != word and b"<|" not in word and stem.decode()[-1].isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            text = word.decode()
+            if text.isalpha() and text == text.lower() and (text.isascii() or is_normalized("NFC", text)):
+                ids = b"".join(map(self.written.__getitem__, self.letters.encode_ordinary(text + WORD_END)))
+            else:
+                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
+        self[word] = ids
+        return ids
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, text: Column | str = "text") -> Column:
@@ -87,16 +135,13 @@ def tokenized(docs: DataFrame, tokenizer_file: str, text: Column | str = "text")
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(shared.value)
-        known = UnitCache(lambda words: (), entries=400_000)
-        known.encode = _encoder(tokenizer, known)
+        known = WordIds(shared.value)
         for batch in batches:
             parts = []
             for part in slices(batch):
                 # Special strings are told apart by case, so their texts keep it.
-                words = [(t if b"<|" in t else t.lower()).split() for t in utf8(part)]
-                known.learn(words)
-                parts.append(pa.array([b"".join(map(known.__getitem__, w)) for w in words], pa.binary()))
+                texts = (t if b"<|" in t else t.lower() for t in utf8(part))
+                parts.append(pa.array([b"".join(map(known.__getitem__, t.split())) for t in texts], pa.binary()))
             yield pa.concat_arrays(parts or [pa.array([], pa.binary())])
 
     return encode(text)
