@@ -196,7 +196,7 @@ def extract_main_text(
     def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             best = (read_page(source or "").best() for source in batch.to_pylist())
-            yield pa.array([c.path if c else None for c in best], pa.string())
+            yield pa.array([c.path if c else "" for c in best], pa.string())
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -205,9 +205,7 @@ def extract_main_text(
             yield pa.array(list(texts), pa.string())
 
     votes = rows.filter("_host != ''").select("_host", vote("_html").alias("_path")).groupBy("_host", "_path").count()
-    winners = votes.filter("_path is not null").groupBy("_host").agg(
-        F.max(F.struct("count", "_path")).getField("_path").alias("_path")
-    )
+    winners = votes.groupBy("_host").agg(F.max(F.struct("count", "_path")).getField("_path").alias("_path"))
     found = rows.join(materialize(winners), "_host", "left").select("_id", "_url", extract("_html", "_path").alias("text"))
     return found.select(F.col("_id").alias(id_col), F.col("_url").alias(url_col), "text").withColumn(
         "n_chars", F.length("text").cast("long")
