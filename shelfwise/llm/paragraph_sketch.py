@@ -59,10 +59,10 @@ class Tables:
         """Add digests to the tables of their texts, or with -1 take them out."""
         checks, cells = _checks(digests), np.uint64(self.counts.shape[2])
         for row in range(ROWS):
-            at = (owner, row, (mixed(digests + ODD[row]) % cells).astype(np.int64))
-            np.add.at(self.counts, at, times)
-            np.bitwise_xor.at(self.digests, at, digests)
-            np.bitwise_xor.at(self.checks, at, checks)
+            at = (owner * ROWS + row) * int(cells) + (mixed(digests + ODD[row]) % cells).astype(np.int64)
+            np.add.at(self.counts.reshape(-1), at, times)
+            np.bitwise_xor.at(self.digests.reshape(-1), at, digests)
+            np.bitwise_xor.at(self.checks.reshape(-1), at, checks)
 
     def minus(self, other: Tables) -> Tables:
         return Tables(self.counts - other.counts, self.digests ^ other.digests, self.checks ^ other.checks)
@@ -75,9 +75,11 @@ class Tables:
             owner, row, cell = np.nonzero(pure)
             if not len(owner):
                 break
-            found = np.stack([owner.astype(np.uint64), self.digests[owner, row, cell]], 1)
-            _, first = np.unique(found, axis=0, return_index=True)
-            owner, digest = owner[first], found[first, 1]
+            digest = self.digests[owner, row, cell]
+            order = np.lexsort((digest, owner))
+            new = (np.diff(digest[order]) != 0) | (np.diff(owner[order]) != 0)
+            first = order[np.concatenate(([True], new))]
+            owner, digest = owner[first], digest[first]
             sign = self.counts[owner, row[first], cell[first]]
             self.add(digest, owner, -sign)
             digests.append(digest), owners.append(owner), signs.append(sign)
@@ -109,8 +111,12 @@ def paragraphs(text: bytes, known) -> np.ndarray:
     return np.where(repeat > 0, mixed(digests + repeat.astype(np.uint64) * ODD[1]), digests)
 
 
-def _digests(texts: list[bytes], known) -> tuple[np.ndarray, np.ndarray]:
-    parts = [paragraphs(text, known) for text in texts]
+def _digests(texts: list[bytes], known, seen: dict[bytes, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The paragraph digests of texts and the number of the text of each; ``seen`` saves repeated work."""
+    for text in texts:
+        if text not in seen:
+            seen[text] = paragraphs(text, known)
+    parts = [seen[text] for text in texts]
     return np.concatenate([np.empty(0, np.uint64), *parts]), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
 
 
@@ -153,7 +159,8 @@ def compare_versions(
 
     def one(columns: list[list[bytes]], known) -> pa.StructArray:
         texts = len(columns[0])
-        digests = [_digests(column, known) for column in columns]
+        seen: dict[bytes, np.ndarray] = {}
+        digests = [_digests(column, known, seen) for column in columns]
         written = [pa.array(Tables.build(*d, texts, CELLS).written(), pa.string()) for d in digests]
         sizes = [np.bincount(owner, minlength=texts) for _, owner in digests]
         result = {"fingerprint": written[0]}
