@@ -14,7 +14,7 @@ limit before the shuffle: each task forwards at most k rows per category.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,10 +131,9 @@ def new_title_feed(
     """
     feeds = feed_categories(categories)
     days = F.create_map(*[x for c in feeds for x in (F.lit(c.slug), F.lit(c.feed_days))])
+    candidates = materialize(feed_candidates(lib, as_of, feeds, strict))
     classified = (
-        classified_titles(
-            lib, categories, years, strict, materialize(feed_candidates(lib, as_of, feeds, strict))
-        )
+        classified_titles(lib, categories, years, strict, candidates)
         .filter(F.col("category").isin([c.slug for c in feeds]))
         .withColumnRenamed("bib_record_id", "record_id")
     )
@@ -145,6 +144,7 @@ def new_title_feed(
     summaries = (
         sf.filter((sf.marc_tag == "520") & (sf.tag == "a"))
         .select("record_id", F.col("content").alias("summary"))
+        .join(candidates, "record_id", "left_semi")
         .distinct()
     )
     props = lib.bib_record_property.select(
@@ -170,6 +170,13 @@ def new_title_feed(
     )
 
 
+def catalogued_since(lib: Library, as_of: date, n: int) -> DataFrame:
+    """Titles whose cataloguing age is below ``n`` days, with the bound on the stored time."""
+    start = datetime.combine(as_of, time()) - timedelta(days=n)
+    titles = lib.between("bib_record", "cataloging_date_gmt", start)
+    return titles.filter(age_days(F.col("cataloging_date_gmt"), as_of) < n)
+
+
 def feed_candidates(lib: Library, as_of: date, feeds, strict: bool = False) -> DataFrame:
     """``record_id`` of every title that can enter a feed on ``as_of``.
 
@@ -178,9 +185,7 @@ def feed_candidates(lib: Library, as_of: date, feeds, strict: bool = False) -> D
     these titles keeps the daily feed run from grouping the whole catalogue.
     """
     widest = max(c.feed_days for c in feeds)
-    recent = lib.bib_record.filter(age_days(F.col("cataloging_date_gmt"), as_of) < widest).select(
-        "record_id"
-    )
+    recent = catalogued_since(lib, as_of, widest).select("record_id")
     gates = [c.ungated for c in feeds if c.ungated is not None]
     if strict or not gates:
         return recent
@@ -218,9 +223,8 @@ def feed_window_counts(
 
 def recently_catalogued(lib: Library, as_of: date = SNAPSHOT_DAY, n: int = 30) -> DataFrame:
     """Titles whose cataloguing age in days is below ``n`` (future dates count)."""
-    b = lib.bib_record
     age = age_days(F.col("cataloging_date_gmt"), as_of)
-    return b.filter(age < n).select("record_id", "cataloging_date_gmt", age.alias("age_days"))
+    return catalogued_since(lib, as_of, n).select("record_id", "cataloging_date_gmt", age.alias("age_days"))
 
 
 def published_in_years(lib: Library, years=NEW_TITLE_YEARS) -> DataFrame:

@@ -136,14 +136,14 @@ def parse_summary(body: bytes | None) -> str:
     Scans the ``Fld520`` elements at any depth in document order; each whose
     first child element holds text replaces the value. The first one without a
     child element, or whose first child has no text, stops the scan and keeps
-    the value reached. Malformed documents give ``''``.
+    the value reached. Malformed documents and unknown encodings give ``''``.
     """
     value = ""
     if body is None:
         return value
     try:
         root = ET.fromstring(body)
-    except (ET.ParseError, ValueError, TypeError):
+    except (ET.ParseError, ValueError, TypeError, LookupError):
         return value
     for element in root.iter("Fld520"):
         children = list(element)
@@ -167,9 +167,7 @@ def summary_extracts(responses: DataFrame) -> DataFrame:
     docs = responses.filter(F.col("url").contains("summary.xml"))
     return docs.select(
         "url",
-        F.when(F.col("status_code") == 200, _parse_summaries(F.col("body")))
-        .otherwise(F.lit(""))
-        .alias("summary"),
+        _parse_summaries(F.when(F.col("status_code") == 200, F.col("body"))).alias("summary"),
     )
 
 

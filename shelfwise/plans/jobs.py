@@ -16,6 +16,7 @@ from shelfwise.functions.config import (
     CATALOGUE_HOME_URL,
     FIRST_CURSOR,
     LIBRARY_NAME,
+    NEW_TITLE_YEARS,
     SNAPSHOT_DAY,
 )
 from shelfwise.functions.dates import file_stamp
@@ -28,14 +29,14 @@ from shelfwise.operators.categories import (
     feed_categories,
     list_categories,
 )
-from shelfwise.session import new_run_dir
+from shelfwise.session import materialize, new_run_dir
 from shelfwise.sinks.files import (
     csv_quoted,
     ensure_named_files,
     header_lines,
     number_lines,
     plain,
-    write_history,
+    write_part,
     write_named_files,
     write_parts_with_header,
     xml_escape,
@@ -106,7 +107,7 @@ def circulation_notice_files(
     headers = {f"holds{stamp}.txt": "|".join(notices.PICKUP_COLUMNS)}
     headers.update({f"overdue{stamp}_{w}.txt": notice_header for w in notices.OVERDUE_WEEKS})
     headers[f"renew{stamp}.txt"] = notice_header
-    lines = header_lines(spark, headers).unionByName(notice_file_lines(lib, as_of))
+    lines = materialize(header_lines(spark, headers).unionByName(notice_file_lines(lib, as_of)))
     write_named_files(lines, _out(spark, out, "notices"))
     return lines
 
@@ -121,7 +122,7 @@ def daily_checkout_export(
         ("checkout", "record_metadata", "item_record", "bib_record_item_record_link",
          "bib_record_property", "subfield", "varfield", "bib_record"),
     )
-    rows = exports.daily_checkout_export(lib, as_of)
+    rows = materialize(exports.daily_checkout_export(lib, as_of))
     name = f"checkouts_{file_stamp(as_of)}.csv"
     header = ",".join('"' + h + '"' for h in exports.DAILY_CHECKOUT_HEADER)
     text = F.concat_ws(",", *[csv_quoted(F.col(c)) for c in rows.columns])
@@ -145,7 +146,7 @@ def holdings_export(
         ("bib_record", "record_metadata", "bib_record_item_record_link", "item_record",
          "varfield", "subfield", "bib_record_property"),
     )
-    rows = exports.holdings_export(lib)
+    rows = materialize(exports.holdings_export(lib))
     path = f"{_out(spark, out, 'holdings-export')}/holdings_{file_stamp(run_day)}.txt"
     text = F.concat_ws("\t", *[plain(F.col(c)) for c in rows.columns])
     write_parts_with_header(spark, rows, text, "\t".join(exports.HOLDINGS_HEADER), path)
@@ -159,7 +160,7 @@ def location_utilization(spark: SparkSession, source: str, out: str | None = Non
     The result has one row per location code, so it is written as one file.
     """
     lib = load_library(spark, source, ("checkout", "item_record"))
-    rows = usage.location_utilization(lib)
+    rows = materialize(usage.location_utilization(lib))
     text = F.concat_ws(
         ",",
         *[plain(F.col(c)) for c in ("location_code", "checked_out", "location_code", "total_items")],
@@ -180,23 +181,22 @@ def hold_limit_snapshot(
     lib = load_library(spark, source, ("holds", "patron_record"))
     base = _out(spark, out, "hold-limit")
     patrons = usage.patrons_at_hold_limit(lib, as_of)
-    write_history(patrons, f"{base}/patrons_at_max_holds")
-    write_history(usage.hold_limit_summary(lib, as_of), f"{base}/max_holds")
-    history = spark.read.parquet(f"{base}/patrons_at_max_holds")
-    return history.filter(F.col("as_of") == F.lit(as_of)).select(
-        "as_of", "patron_record_id", "wait_time"
-    )
+    write_part(usage.hold_limit_summary(lib, as_of), f"{base}/max_holds", "as_of", str(as_of))
+    written = write_part(patrons, f"{base}/patrons_at_max_holds", "as_of", str(as_of))
+    return written.select(F.lit(as_of).alias("as_of"), "patron_record_id", "wait_time")
 
 
-def new_title_search_lists(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+def new_title_search_lists(
+    spark: SparkSession, source: str, out: str | None = None, years=NEW_TITLE_YEARS, k: int = 20
+) -> DataFrame:
     """Write one single-line text file per search-list category; returns the lines."""
     lib = load_library(
         spark,
         source,
         ("bib_record", "record_metadata", "bib_record_item_record_link", "item_record", "subfield"),
     )
-    ranked = discovery.new_titles_ranked(lib)
-    lists = discovery.new_title_search_lists(spark, ranked)
+    ranked = discovery.new_titles_ranked(lib, years=years, k=k)
+    lists = materialize(discovery.new_title_search_lists(spark, ranked))
     # An empty list is an empty file, not an empty line.
     lines = lists.filter(F.length("search_list") > 0).select(
         F.concat(F.col("category"), F.lit(".txt")).alias("file"),
@@ -262,10 +262,16 @@ def new_title_rss_feeds(
     out: str | None = None,
     as_of: date = SNAPSHOT_DAY,
     built_at: datetime | None = None,
+    years=NEW_TITLE_YEARS,
+    fetched: str | None = None,
 ) -> DataFrame:
-    """Write one RSS document per feed category; returns the feed entries."""
+    """Write one RSS document per feed category; returns the feed entries.
+
+    ``fetched`` is the folder where :func:`fetch_responses` keeps its answers.
+    """
     lib = load_library(spark, source, _FEED_TABLES)
-    items = enrichment.feed_items(discovery.new_title_feed(lib, as_of), lib.responses)
+    responses = responses_src.with_fetched(lib.responses, fetched)
+    items = materialize(enrichment.feed_items(discovery.new_title_feed(lib, as_of, years=years), responses))
     docs = rss_documents(spark, items, built_at or datetime.now(timezone.utc))
     lines = docs.select(
         F.concat(F.col("category"), F.lit(".xml")).alias("file"), F.lit(1).alias("line"), F.col("xml").alias("text")
@@ -274,10 +280,13 @@ def new_title_rss_feeds(
     return items
 
 
-def rss_feed_documents(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def rss_feed_documents(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS, fetched: str | None = None
+) -> DataFrame:
     """``category, xml`` RSS documents of every feed category (not written)."""
     lib = load_library(spark, source, _FEED_TABLES)
-    items = enrichment.feed_items(discovery.new_title_feed(lib, as_of), lib.responses)
+    responses = responses_src.with_fetched(lib.responses, fetched)
+    items = enrichment.feed_items(discovery.new_title_feed(lib, as_of, years=years), responses)
     return rss_documents(spark, items, datetime.now(timezone.utc))
 
 
@@ -306,12 +315,18 @@ def gallery_documents(spark: SparkSession, gallery: DataFrame, categories=DEFAUL
 
 
 def cover_gallery_files(
-    spark: SparkSession, source: str, out: str | None = None, as_of: date = SNAPSHOT_DAY
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    as_of: date = SNAPSHOT_DAY,
+    years=NEW_TITLE_YEARS,
+    fetched: str | None = None,
 ) -> DataFrame:
     """Write one JSON array per feed category for the cover carousel."""
     lib = load_library(spark, source, _FEED_TABLES)
-    gallery = enrichment.cover_gallery(discovery.new_title_feed(lib, as_of), lib.responses)
-    docs = gallery_documents(spark, gallery)
+    responses = responses_src.with_fetched(lib.responses, fetched)
+    gallery = enrichment.cover_gallery(discovery.new_title_feed(lib, as_of, years=years), responses)
+    docs = materialize(gallery_documents(spark, gallery))
     lines = docs.select(
         F.concat(F.col("category"), F.lit(".json")).alias("file"), F.lit(1).alias("line"), F.col("json").alias("text")
     )
@@ -362,7 +377,7 @@ _HOLD_TABLES = (
 def save_cursor(spark: SparkSession, state_dir: str, cursor: datetime) -> None:
     """Append a cursor to the job's cursor log (the newest entry wins)."""
     row = spark.createDataFrame([(cursor,)], "cursor timestamp_ntz")
-    row.write.mode("append").parquet(f"{state_dir}/cursor")
+    row.coalesce(1).write.mode("append").parquet(f"{state_dir}/cursor")
 
 
 def read_cursor(spark: SparkSession, state_dir: str) -> datetime:
@@ -389,24 +404,12 @@ def run_hold_confirmations(spark: SparkSession, source: str, state_dir: str) ->
     """
     since = read_cursor(spark, state_dir)
     lib = load_library(spark, source, _HOLD_TABLES)
-    new = holds_ops.new_holds(lib, since)
-    run_key = since.strftime("%Y-%m-%dT%H:%M:%S.%f")
-    outbox = f"{state_dir}/outbox"
-    (
-        holds_ops.hold_digests(new)
-        .withColumn("since", F.lit(run_key))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("since")
-        .parquet(outbox)
-    )
+    new = materialize(holds_ops.new_holds(lib, since))
+    run_key = since.strftime("%Y%m%dT%H%M%S_%f")
+    sent = write_part(holds_ops.hold_digests(new), f"{state_dir}/outbox", "since", run_key)
     cursor = holds_ops.next_cursor(new, since).first()[0]
     save_cursor(spark, state_dir, cursor)
-    return (
-        spark.read.parquet(outbox)
-        .filter(F.col("since") == run_key)
-        .select("email", "n_holds", "body")
-    )
+    return sent.select("email", "n_holds", "body")
 
 
 def hold_confirmation_run(
@@ -428,22 +431,22 @@ def fetch_responses(
     out: str | None = None,
     as_of: date = SNAPSHOT_DAY,
     fetcher=None,
+    years=NEW_TITLE_YEARS,
 ) -> DataFrame:
     """Fetch the provider URLs the feeds need and the cache lacks, once each.
 
-    Answered URLs are appended to the response cache at ``out``; returns one
-    attempt row per URL (``status_code`` NULL when unanswered). Without a
-    fetcher nothing is requested (no provider configured).
+    Final answers are appended to ``{out}/responses``. Later runs with the same
+    ``out`` do not ask for them again, and the feed jobs read them when given that
+    folder as ``fetched``. Returns one attempt row per URL (``status_code`` NULL when
+    unanswered). Without a fetcher nothing is requested (no provider configured).
     """
     lib = load_library(spark, source, _FEED_TABLES)
-    urls = enrichment.enrichment_urls(discovery.new_title_feed(lib, as_of))
-    attempts = responses_src.fetch_responses(
-        urls, lib.responses, fetcher or responses_src.offline_fetcher
-    )
+    urls = enrichment.enrichment_urls(discovery.new_title_feed(lib, as_of, years=years))
     base = _out(spark, out, "responses")
+    known = responses_src.with_fetched(lib.responses, f"{base}/responses")
+    attempts = responses_src.fetch_responses(urls, known, fetcher or responses_src.offline_fetcher)
     # The attempt log is written first, so the fetch runs exactly once even
     # though both the cache append and the caller read its rows.
-    attempts.write.mode("overwrite").parquet(f"{base}/attempts")
-    logged = spark.read.parquet(f"{base}/attempts")
+    logged = materialize(attempts)
     responses_src.append_responses(logged, f"{base}/responses")
     return logged

@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.functions.config import FIRST_CURSOR, SNAPSHOT_DAY
+from shelfwise.functions.config import FIRST_CURSOR, NEW_TITLE_YEARS, SNAPSHOT_DAY
 from shelfwise.operators import (
     categories,
     discovery,
@@ -298,32 +298,36 @@ def bib_categories(spark: SparkSession, source: str) -> DataFrame:
     return categories.bib_categories(lib)
 
 
-def new_titles_by_isbn(spark: SparkSession, source: str) -> DataFrame:
+def new_titles_by_isbn(spark: SparkSession, source: str, years=NEW_TITLE_YEARS, k: int = 20) -> DataFrame:
     """The 20 highest-numbered recent-year titles per ISBN list category."""
-    return discovery.new_titles_ranked(load_library(spark, source, _CATALOGUE_TABLES), "isbn")
+    return discovery.new_titles_ranked(load_library(spark, source, _CATALOGUE_TABLES), "isbn", years=years, k=k)
 
 
-def new_titles_by_upc(spark: SparkSession, source: str) -> DataFrame:
+def new_titles_by_upc(spark: SparkSession, source: str, years=NEW_TITLE_YEARS, k: int = 20) -> DataFrame:
     """The 20 highest-numbered recent-year titles per UPC list category."""
-    return discovery.new_titles_ranked(load_library(spark, source, _CATALOGUE_TABLES), "upc")
+    return discovery.new_titles_ranked(load_library(spark, source, _CATALOGUE_TABLES), "upc", years=years, k=k)
 
 
-def new_title_search_lists(spark: SparkSession, source: str) -> DataFrame:
+def new_title_search_lists(spark: SparkSession, source: str, years=NEW_TITLE_YEARS, k: int = 20) -> DataFrame:
     """One line of cleaned identifiers per search-list category."""
     lib = load_library(spark, source, _CATALOGUE_TABLES)
-    ranked = discovery.new_titles_ranked(lib)
+    ranked = discovery.new_titles_ranked(lib, years=years, k=k)
     return discovery.new_title_search_lists(spark, ranked)
 
 
-def new_title_feed(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def new_title_feed(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS
+) -> DataFrame:
     """Feed rows of every feed category for ``as_of``."""
-    return discovery.new_title_feed(load_library(spark, source, _CATALOGUE_TABLES), as_of)
+    return discovery.new_title_feed(load_library(spark, source, _CATALOGUE_TABLES), as_of, years=years)
 
 
-def feed_window_counts(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def feed_window_counts(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS
+) -> DataFrame:
     """Titles, entries and newest cataloguing time per feed category."""
     lib = load_library(spark, source, _CATALOGUE_TABLES)
-    return discovery.feed_window_counts(spark, discovery.new_title_feed(lib, as_of))
+    return discovery.feed_window_counts(spark, discovery.new_title_feed(lib, as_of, years=years))
 
 
 def recently_catalogued(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
@@ -331,9 +335,9 @@ def recently_catalogued(spark: SparkSession, source: str, as_of: date = SNAPSHOT
     return discovery.recently_catalogued(load_library(spark, source, ("bib_record",)), as_of)
 
 
-def published_in_years(spark: SparkSession, source: str) -> DataFrame:
+def published_in_years(spark: SparkSession, source: str, years=NEW_TITLE_YEARS) -> DataFrame:
     """Titles whose publication date mentions a new-title year."""
-    return discovery.published_in_years(load_library(spark, source, ("subfield",)))
+    return discovery.published_in_years(load_library(spark, source, ("subfield",)), years)
 
 
 def call_number_range(spark: SparkSession, source: str) -> DataFrame:
@@ -355,27 +359,33 @@ def items_by_location_code(spark: SparkSession, source: str) -> DataFrame:
 _FEED_TABLES = _CATALOGUE_TABLES + ("responses",)
 
 
-def _feed_and_responses(spark: SparkSession, source: str, as_of: date):
+def _feed_and_responses(spark: SparkSession, source: str, as_of: date, years=NEW_TITLE_YEARS):
     lib = load_library(spark, source, _FEED_TABLES)
-    return lib, discovery.new_title_feed(lib, as_of), lib.responses
+    return lib, discovery.new_title_feed(lib, as_of, years=years), lib.responses
 
 
-def feed_items(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def feed_items(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS
+) -> DataFrame:
     """RSS entries of every feed category."""
-    _, feed, responses = _feed_and_responses(spark, source, as_of)
+    _, feed, responses = _feed_and_responses(spark, source, as_of, years)
     return enrichment.feed_items(feed, responses)
 
 
-def cover_gallery(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def cover_gallery(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS
+) -> DataFrame:
     """Feed rows with a real medium cover, for the carousel."""
-    _, feed, responses = _feed_and_responses(spark, source, as_of)
+    _, feed, responses = _feed_and_responses(spark, source, as_of, years)
     return enrichment.cover_gallery(feed, responses).drop("cataloging_date_gmt")
 
 
-def enrichment_urls(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def enrichment_urls(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS
+) -> DataFrame:
     """Distinct provider URLs the feeds and carousel may ask for."""
     lib = load_library(spark, source, _CATALOGUE_TABLES)
-    return enrichment.enrichment_urls(discovery.new_title_feed(lib, as_of))
+    return enrichment.enrichment_urls(discovery.new_title_feed(lib, as_of, years=years))
 
 
 def summary_extracts(spark: SparkSession, source: str) -> DataFrame:
@@ -383,9 +393,11 @@ def summary_extracts(spark: SparkSession, source: str) -> DataFrame:
     return enrichment.summary_extracts(load_library(spark, source, ("responses",)).responses)
 
 
-def resolved_summaries(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def resolved_summaries(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS
+) -> DataFrame:
     """Provider summary per ISBN and UPC pair of the feed."""
-    _, feed, responses = _feed_and_responses(spark, source, as_of)
+    _, feed, responses = _feed_and_responses(spark, source, as_of, years)
     return enrichment.resolved_summaries(feed, responses)
 
 

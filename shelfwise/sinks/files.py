@@ -45,9 +45,10 @@ def plain(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit(""))
 
 
-def xml_escape(col: Column) -> Column:
-    """Escape the five XML special characters in text content."""
-    out = F.replace(col, F.lit("&"), F.lit("&amp;"))
+def xml_escape(col: Column | str) -> Column:
+    """Escape the five XML special characters and drop characters that XML forbids."""
+    allowed = F.regexp_replace(col, r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", "")
+    out = F.replace(allowed, F.lit("&"), F.lit("&amp;"))
     for ch, ent in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
         out = F.replace(out, F.lit(ch), F.lit(ent))
     return out
@@ -102,14 +103,16 @@ def write_parts_with_header(
     body.write.mode("overwrite").text(path)
 
 
-def write_history(df: DataFrame, path: str, partition: str = "as_of") -> None:
-    """Add dated rows to a history table; a rerun replaces only its own days."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+def write_part(df: DataFrame, path: str, column: str, value: str) -> DataFrame:
+    """Write one run's rows as the part ``{column}={value}`` of a table and return them.
+
+    A rerun replaces its own part only, also when it has no rows. The part is
+    read back with the declared schema, since a part without rows may have no file.
+    """
+    part = f"{path}/{column}={value}"
+    body = df.drop(column)
+    body.write.mode("overwrite").parquet(part)
+    return df.sparkSession.read.schema(body.schema).parquet(part)
 
 
 def ensure_named_files(spark: SparkSession, path: str, names: list[str]) -> None:

@@ -116,24 +116,16 @@ class Library:
         return self.table(name)
 
 
-# Stored schemas already checked in this process, by (application, format, path).
-_CHECKED: dict[tuple[str, str, str], T.StructType] = {}
-
-
 def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema after checking the stored one.
 
-    The stored schema is inferred (from file footers) once per path and
-    application; later loads read with the declared schema directly.
+    The stored schema is read from the files at every load, so a table that was
+    rewritten without a column stops the job.
     """
     declared = TABLE_SCHEMAS[name]
     path = f"{source.rstrip('/')}/{name}.{fmt}"
-    key = (spark.sparkContext.applicationId, fmt, path)
-    if key not in _CHECKED:
-        check_schema(name, spark.read.format(fmt).load(path).schema, declared)
-        _CHECKED[key] = declared
-    stored = _CHECKED[key]
-    return spark.read.format(fmt).schema(stored).load(path)
+    check_schema(name, spark.read.format(fmt).load(path).schema, declared)
+    return spark.read.format(fmt).schema(declared).load(path)
 
 
 def load_library(

@@ -9,7 +9,8 @@ requests spread over the cluster and no URL is asked twice in a run.
 
 The fetcher is injected: a function from URL to ``(status_code,
 content_type, body)`` or ``None`` when the provider did not answer.
-Unanswered URLs are not cached, so a later run asks again.
+Only found (200) and missing (404) are final answers. After any other status,
+or none, a later run asks again.
 """
 
 from __future__ import annotations
@@ -90,13 +91,28 @@ def fetch_responses(
     return pending.mapInPandas(fetch_batches, ATTEMPT_SCHEMA)
 
 
+#: Statuses that settle a URL; others are faults that may pass.
+FINAL_STATUSES = (200, 404)
+
+
 def answered(attempts: DataFrame) -> DataFrame:
-    """Attempts the provider answered, in the ``responses`` layout."""
-    return attempts.filter(F.col("status_code").isNotNull()).select(
+    """Attempts with a final answer, in the ``responses`` layout."""
+    return attempts.filter(F.col("status_code").isin(*FINAL_STATUSES)).select(
         "url", "status_code", "content_type", "body", "fetched_gmt"
     )
 
 
+def with_fetched(responses: DataFrame, path: str | None) -> DataFrame:
+    """The exported responses and those that earlier fetches appended at ``path``."""
+    if path is None:
+        return responses
+    spark = responses.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return responses
+    return responses.unionByName(spark.read.schema(responses.schema).parquet(path))
+
+
 def append_responses(attempts: DataFrame, path: str) -> None:
     """Append the answered attempts to a responses table stored at ``path``."""
     answered(attempts).write.mode("append").parquet(path)

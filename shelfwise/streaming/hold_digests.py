@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.config import CATALOGUE_RECORD_URL, FIRST_CURSOR
+from shelfwise.functions.text import digest_title
 from shelfwise.operators.holds import digest_lines, hold_targets, patron_emails
 from shelfwise.operators.records import bib_title_combos
 from shelfwise.sources.library import Library, as_instant, utc_wall_clock
@@ -37,6 +38,11 @@ from shelfwise.sources.schema import TABLE_SCHEMAS
 
 LINE_KEY = ("email", "bib_num", "t", "title")
 
+OUTBOX_SCHEMA = (
+    "email string, n_holds int, body string, "
+    "lines array<struct<t: timestamp_ntz, bib_num: int, title: string>>, batch_id long"
+)
+
 
 def hold_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of holds files in ``landing`` with the declared schema."""
@@ -54,8 +60,9 @@ def new_hold_lines(
 ) -> DataFrame:
     """Deduplicated ``email, bib_num, t, title`` rows of a holds stream.
 
-    The cursor test runs on the stored instant; titles are raw (the digest
-    strips them). Untitled rows are dropped here: they produce no line.
+    The cursor test runs on the stored instant. Titles are stripped as they are
+    printed before repeats are dropped, so two forms of a title give one line.
+    Untitled rows are dropped here: they produce no line.
     """
     h = holds.filter(
         (F.col("placed_gmt") > F.lit(as_instant(since))) & (F.col("is_ill") == F.lit(False))
@@ -73,6 +80,7 @@ def new_hold_lines(
         .join(targets, "record_id")
         .join(titles, "bib_record_id", "left")
         .filter(F.col("title").isNotNull())
+        .withColumn("title", digest_title("title"))
         .select(*LINE_KEY, "placed_gmt")
     )
     if late_tolerance:
@@ -118,6 +126,8 @@ def start_hold_digest_stream(
             .parquet(outbox)
         )
 
+    # An outbox without deliveries can be read too.
+    spark.createDataFrame([], OUTBOX_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(outbox)
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -125,7 +135,7 @@ def start_hold_digest_stream(
 
 def delivered_lines(spark: SparkSession, outbox: str) -> DataFrame:
     """Every line in the outbox: ``email, bib_num, t, title`` (title as printed)."""
-    box = spark.read.parquet(outbox)
+    box = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox)
     return box.select("email", F.explode("lines").alias("l")).select(
         "email", F.col("l.bib_num").alias("bib_num"), F.col("l.t").alias("t"), F.col("l.title").alias("title")
     )

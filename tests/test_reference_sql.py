@@ -49,9 +49,8 @@ def folder(request, data_dir):
 
 
 def test_every_sql_file_names_a_query():
-    # category_config is embedded by other statements; the stream's SQL is
-    # checked by the stream tests, which prepare its landing files.
-    helpers = {"category_config", "hold_digest_stream"}
+    # category_config is embedded by other statements.
+    helpers = {"category_config"}
     assert set(SQL) - set(NAMES) == helpers
 
 
