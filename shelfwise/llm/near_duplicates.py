@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.id_filter import mark_possible
 from shelfwise.llm.shingle_sketch import (
     SketchShape,
     WordHashes,
@@ -205,6 +206,7 @@ def near_duplicate_groups(
             yield _lists([s.view(np.int64) for s in sets], np.int64)
 
     wanted = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text"))
+    wanted = mark_possible(wanted, candidates, "id", "_possible").filter("_possible")
     wanted = wanted.join(candidates.select("id").distinct(), "id", "left_semi")
     sets = wanted.select("id", shingles("_text").alias("shingles"))
     sketched = texts.join(own, ["class_key", "id"], "left_semi").select("id", "registers")
@@ -227,5 +229,8 @@ def keep_one_of_each_group(
     docs: DataFrame, rule: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The documents without those that duplicate another one, with all their columns."""
-    dropped = materialize(near_duplicate_groups(docs, rule, id_col, text_col).filter("not kept").select(id_col))
-    return docs.join(dropped, id_col, "left_anti")
+    groups = near_duplicate_groups(docs, rule, id_col, text_col)
+    dropped = materialize(groups.filter("not kept").select(id_col))
+    marked = mark_possible(docs, dropped.select(F.col(id_col).alias("id")), id_col, "_possible")
+    doubtful = marked.filter("_possible").join(dropped, id_col, "left_anti").select(*marked.columns)
+    return marked.filter("not _possible").union(doubtful).select(*docs.columns)
