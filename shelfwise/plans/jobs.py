@@ -171,7 +171,12 @@ def location_utilization(spark: SparkSession, source: str, out: str | None = Non
 
 
 def hold_limit_snapshot(
-    spark: SparkSession, source: str, out: str | None = None, as_of: date = SNAPSHOT_DAY
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    as_of: date = SNAPSHOT_DAY,
+    limit: int = 15,
+    exempt_ptype: int = 15,
 ) -> DataFrame:
     """Append the day's patrons at the hold limit and the summary row to histories.
 
@@ -180,8 +185,9 @@ def hold_limit_snapshot(
     """
     lib = load_library(spark, source, ("holds", "patron_record"))
     base = _out(spark, out, "hold-limit")
-    patrons = usage.patrons_at_hold_limit(lib, as_of)
-    write_part(usage.hold_limit_summary(lib, as_of), f"{base}/max_holds", "as_of", str(as_of))
+    patrons = usage.patrons_at_hold_limit(lib, as_of, limit, exempt_ptype)
+    summary = usage.hold_limit_summary(lib, as_of, limit, exempt_ptype)
+    write_part(summary, f"{base}/max_holds", "as_of", str(as_of))
     written = write_part(patrons, f"{base}/patrons_at_max_holds", "as_of", str(as_of))
     return written.select(F.lit(as_of).alias("as_of"), "patron_record_id", "wait_time")
 

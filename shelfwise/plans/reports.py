@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.functions.config import FIRST_CURSOR, NEW_TITLE_YEARS, SNAPSHOT_DAY
 from shelfwise.operators import (
     categories,
+    collection,
     discovery,
     enrichment,
     exports,
@@ -36,16 +37,20 @@ def patron_hold_counts(spark: SparkSession, source: str) -> DataFrame:
     return usage.patron_hold_counts(load_library(spark, source, ("holds",)))
 
 
-def hold_limit_summary(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def hold_limit_summary(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, limit: int = 15, exempt_ptype: int = 15
+) -> DataFrame:
     """Count of patrons at the hold limit and their mean wait; one row."""
     lib = load_library(spark, source, ("holds", "patron_record"))
-    return usage.hold_limit_summary(lib, as_of)
+    return usage.hold_limit_summary(lib, as_of, limit, exempt_ptype)
 
 
-def patrons_at_hold_limit(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def patrons_at_hold_limit(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, limit: int = 15, exempt_ptype: int = 15
+) -> DataFrame:
     """Patrons at the hold limit with days since their newest request."""
     lib = load_library(spark, source, ("holds", "patron_record"))
-    return usage.patrons_at_hold_limit(lib, as_of)
+    return usage.patrons_at_hold_limit(lib, as_of, limit, exempt_ptype)
 
 
 def non_ill_holds(spark: SparkSession, source: str) -> DataFrame:
@@ -122,14 +127,18 @@ _NOTICE_TABLES = (
 )
 
 
-def overdue_notices(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
-    """Overdue notices of weeks one to seven for ``as_of``."""
-    return notices.overdue_notices(load_library(spark, source, _NOTICE_TABLES), as_of)
+def overdue_notices(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, weeks: tuple[int, ...] = notices.OVERDUE_WEEKS
+) -> DataFrame:
+    """Overdue notices for ``as_of`` of loans exactly some ``weeks`` late, one to seven by default."""
+    return notices.overdue_notices(load_library(spark, source, _NOTICE_TABLES), as_of, weeks)
 
 
-def courtesy_notices(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
-    """Courtesy reminders for loans due in two days."""
-    return notices.courtesy_notices(load_library(spark, source, _NOTICE_TABLES), as_of)
+def courtesy_notices(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, days_ahead: int = 2
+) -> DataFrame:
+    """Courtesy reminders for loans due in exactly ``days_ahead`` days."""
+    return notices.courtesy_notices(load_library(spark, source, _NOTICE_TABLES), as_of, days_ahead)
 
 
 def overdue_notice_backfill(
@@ -137,10 +146,11 @@ def overdue_notice_backfill(
     source: str,
     first: date = date(2014, 6, 1),
     last: date = SNAPSHOT_DAY,
+    weeks: tuple[int, ...] = notices.OVERDUE_WEEKS,
 ) -> DataFrame:
     """Overdue notices of every day from ``first`` to ``last``."""
     lib = load_library(spark, source, _NOTICE_TABLES)
-    return notices.overdue_notice_backfill(lib, first, last)
+    return notices.overdue_notice_backfill(lib, first, last, weeks)
 
 
 def pickup_notices(spark: SparkSession, source: str) -> DataFrame:
@@ -165,9 +175,14 @@ def loan_hold_counts(spark: SparkSession, source: str) -> DataFrame:
     return notices.loan_hold_counts(lib)
 
 
-def loans_due_offset(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
-    """Loans due an exact number of weeks before ``as_of``."""
-    return notices.loans_due_offset(load_library(spark, source, ("checkout",)), as_of)
+def loans_due_offset(
+    spark: SparkSession,
+    source: str,
+    as_of: date = SNAPSHOT_DAY,
+    offsets: tuple[int, ...] = (7, 14, 21, 28, 35, 42, 49),
+) -> DataFrame:
+    """Loans due exactly some ``offsets`` of days before ``as_of`` (after it, if negative)."""
+    return notices.loans_due_offset(load_library(spark, source, ("checkout",)), as_of, offsets)
 
 
 def loan_days_late(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
@@ -330,9 +345,11 @@ def feed_window_counts(
     return discovery.feed_window_counts(spark, discovery.new_title_feed(lib, as_of, years=years))
 
 
-def recently_catalogued(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
-    """Titles catalogued fewer than 30 days before ``as_of``."""
-    return discovery.recently_catalogued(load_library(spark, source, ("bib_record",)), as_of)
+def recently_catalogued(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, n: int = 30
+) -> DataFrame:
+    """Titles catalogued fewer than ``n`` days before ``as_of``."""
+    return discovery.recently_catalogued(load_library(spark, source, ("bib_record",)), as_of, n)
 
 
 def published_in_years(spark: SparkSession, source: str, years=NEW_TITLE_YEARS) -> DataFrame:
@@ -340,18 +357,23 @@ def published_in_years(spark: SparkSession, source: str, years=NEW_TITLE_YEARS)
     return discovery.published_in_years(load_library(spark, source, ("subfield",)), years)
 
 
-def call_number_range(spark: SparkSession, source: str) -> DataFrame:
-    """Titles whose call number lies in the TV-series range."""
-    lib = load_library(spark, source, ("subfield",))
-    return categories.call_number_range(lib, lo="791.4572", hi="791.4573")
+def call_number_range(
+    spark: SparkSession, source: str, lo: str = "791.4572", hi: str = "791.4573"
+) -> DataFrame:
+    """Titles whose call number lies in ``[lo, hi)``, by default that of TV series."""
+    return categories.call_number_range(load_library(spark, source, ("subfield",)), lo=lo, hi=hi)
 
 
-def items_by_location_code(spark: SparkSession, source: str) -> DataFrame:
-    """Copies shelved at DVD and Blu-ray locations."""
+def items_by_location_code(
+    spark: SparkSession,
+    source: str,
+    equals: tuple[str, ...] = ("advdn", "abdn"),
+    prefixes: tuple[str, ...] = ("abd", "jbd"),
+    contains: tuple[str, ...] = ("dvd",),
+) -> DataFrame:
+    """Copies whose location code passes one of the tests, by default DVD and Blu-ray shelves."""
     lib = load_library(spark, source, ("item_record",))
-    return categories.items_by_location_code(
-        lib, equals=("advdn", "abdn"), prefixes=("abd", "jbd"), contains=("dvd",)
-    )
+    return categories.items_by_location_code(lib, equals, prefixes, contains)
 
 
 # Covers, summaries and feed entries ------------------------------------------
@@ -434,3 +456,39 @@ def hold_queue_sizes(spark: SparkSession, source: str) -> DataFrame:
     """Holds per title by status (waiting, ready, in transit, frozen, interlibrary)."""
     lib = load_library(spark, source, ("holds", "record_metadata", "bib_record_item_record_link"))
     return holds.hold_queue_sizes(lib)
+
+
+def shelf_turnover(
+    spark: SparkSession, source: str, first_month: date = date(2013, 7, 1), last_month: date = date(2014, 6, 1)
+) -> DataFrame:
+    """Loans, copies out and turnover per month, shelf location and material."""
+    names = ("loan_history", "checkout", "item_record", "bib_record_item_record_link", "bib_record_property")
+    return collection.shelf_turnover(load_library(spark, source, names), first_month, last_month)
+
+
+def hold_wait_times(spark: SparkSession, source: str) -> DataFrame:
+    """Days until requests are ready, per month and material."""
+    names = ("hold_status_history", "bib_record_item_record_link", "bib_record_property")
+    return collection.hold_wait_times(load_library(spark, source, names))
+
+
+def stale_hold_shelf(
+    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, pickup_days: int = 7
+) -> DataFrame:
+    """Copies that outstayed the pickup period on the hold shelf."""
+    names = ("item_record", "hold_status_history", "holds", "record_metadata")
+    lib = load_library(spark, source, (*names, "bib_record_item_record_link", "bib_record_property"))
+    return collection.stale_hold_shelf(lib, as_of, pickup_days)
+
+
+def purchase_alerts(spark: SparkSession, source: str, ratio: int = 5) -> DataFrame:
+    """Titles whose copies cannot serve their waiting requests."""
+    names = ("holds", "record_metadata", "bib_record_item_record_link", "item_record", "bib_record_property")
+    return collection.purchase_alerts(load_library(spark, source, names), ratio)
+
+
+def weeding_list(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, idle_days: int = 180) -> DataFrame:
+    """Copies on the shelf that nobody has borrowed for a long time."""
+    names = ("item_record", "loan_history", "checkout", "record_metadata", "subfield")
+    lib = load_library(spark, source, (*names, "bib_record_item_record_link", "bib_record_property"))
+    return collection.weeding_list(lib, as_of, idle_days)

@@ -115,9 +115,30 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("body", T.BinaryType()),
         ("fetched_gmt", _TS),
     ),
+    "loan_history": _struct(
+        ("id", _L),
+        ("patron_record_id", _L),
+        ("item_record_id", _L),
+        ("checkout_gmt", _TS),
+        ("due_gmt", _TS),
+        ("returned_gmt", _TS),
+        ("loanrule_code_num", _I),
+        ("renewal_count", _I),
+    ),
+    "hold_status_history": _struct(
+        ("id", _L),
+        ("hold_id", _L),
+        ("status", _S),
+        ("item_record_id", _L),
+        ("changed_gmt", _TS),
+    ),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
+# Histories are kept only by some installations; jobs that read them name them.
+HISTORY_TABLES: tuple[str, ...] = ("loan_history", "hold_status_history")
+
+# Tables that a load without names reads.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in TABLE_SCHEMAS if name not in HISTORY_TABLES)
 
 # Stored type -> declared types it may be read as without loss.
 _WIDENINGS: dict[str, set[str]] = {

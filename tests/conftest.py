@@ -65,7 +65,7 @@ def tables(spark, tmp_path):
     """Build a library from keyword lists of row dicts and load it."""
 
     def build(**tables):
-        return load_library(spark, write_tables(spark, tmp_path, **tables))
+        return load_library(spark, write_tables(spark, tmp_path, **tables), tuple(TABLE_SCHEMAS))
 
     return build
 

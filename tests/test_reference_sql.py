@@ -11,7 +11,7 @@ import pytest
 
 from shelfwise.plans import jobs, reports
 from shelfwise.plans.oracles import oracle_queries
-from shelfwise.sources.schema import TABLE_NAMES
+from shelfwise.sources.schema import TABLE_SCHEMAS
 
 SQL = oracle_queries()
 NAMES = sorted(n for n in SQL if hasattr(reports, n) or hasattr(jobs, n))
@@ -42,15 +42,15 @@ def folder(request, data_dir):
     path = data_dir / request.param
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLE_NAMES:
+    for t in TABLE_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
     yield str(path), con
     con.close()
 
 
 def test_every_sql_file_names_a_query():
-    # category_config is embedded by other statements.
-    helpers = {"category_config"}
+    # These are embedded by other statements.
+    helpers = {"category_config", "copy_properties"}
     assert set(SQL) - set(NAMES) == helpers
 
 
