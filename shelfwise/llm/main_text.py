@@ -4,8 +4,8 @@ Each page is read into containers (elements such as ``div`` or ``article``) and
 blocks of text. Menus, footers, adverts and the like are left out by their tag, role
 or class. Every page scores its containers and votes for the path of the best
 one: tags and classes from the root, with digits generalised. Votes are counted
-per host in Spark. In a second reading each page gives the text of the
-container at its host's winning path, or of its own best one if it lacks that.
+per host in Spark. In a second reading each page gives the text of all
+containers at its host's winning path, or of its own best one if those hold none.
 
 A page is a row, so very large hosts need no special care: votes are partly
 counted before they are shuffled, and the winning paths are joined back as a small table.
@@ -76,18 +76,27 @@ class Page:
     linked: list[int] = field(default_factory=list)
     containers: list[Container] = field(default_factory=list)
 
-    def best(self, path: str | None = None) -> Container | None:
-        """The container with the highest score, among those at ``path`` if there are any."""
-        chosen = [c for c in self.containers if c.path == path] or self.containers
+    def best(self) -> Container | None:
+        """The container with the highest score."""
         sizes = [0]
         for block, linked in zip(self.blocks, self.linked):
             sizes.append(sizes[-1] + len(block) - linked)
-        return max(chosen, key=lambda c: (c.weight * (sizes[c.last] - sizes[c.first]), c.path.count(">")), default=None)
+        return max(
+            self.containers, key=lambda c: (c.weight * (sizes[c.last] - sizes[c.first]), c.path.count(">")), default=None
+        )
 
     def text(self, path: str | None = None) -> str:
-        """The blocks of the best container, one per line."""
-        best = self.best(path)
-        return "\n".join(self.blocks if best is None else self.blocks[best.first : best.last])
+        """The blocks of all containers at ``path``, one per line; without any, those of the best container."""
+        found: list[str] = []
+        at = 0
+        for container in self.containers:
+            if container.path == path:
+                found += self.blocks[max(at, container.first) : container.last]
+                at = max(at, container.last)
+        if not found:
+            best = self.best()
+            found = self.blocks if best is None else self.blocks[best.first : best.last]
+        return "\n".join(found)
 
 
 def read_page(source: str) -> Page:
