@@ -32,7 +32,8 @@ TOKENS = re.compile(
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-MARKS = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+#: The attributes of a tag, each with its whole value.
+ATTRIBUTE = re.compile(r"""([^\s"'/>=][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 #: Elements that a page's main text can be the content of, and how much they speak for it.
 CONTAINERS = {"body": 0.7, "div": 1.0, "section": 1.0, "td": 1.0, "main": 1.6, "article": 2.0}
@@ -162,7 +163,7 @@ def read_page(source: str) -> Page:
         if tag in VOID:
             parts.append(" " if tag == "br" and not side else "")
             continue
-        marks = {k.lower(): v.strip("\"'") for k, v in MARKS.findall(token[4])} if token[4].strip() else {}
+        marks = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(token[4])} if token[4].strip() else {}
         named = f"{marks.get('class', '')} {marks.get('id', '')}"
         own = tag in SIDE_TAGS and not (tag == "header" and in_article)
         own = own or "hidden" in marks or marks.get("role", "").lower() in SIDE_ROLES
