@@ -27,7 +27,8 @@ from shelfwise.session import materialize
 ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|textarea|title|iframe|noscript|svg|math|select|object)\b.*?(?:</\1\s*>|\Z)"
+    rf"|<(?:svg|math)(?=[\s/]){ATTRIBUTES}/>"
+    r"|<(script|style|template|textarea|title|iframe|noscript|svg|math|select|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>"
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
