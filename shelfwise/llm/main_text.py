@@ -2,7 +2,7 @@
 
 Each page is read into containers (elements such as ``div`` or ``article``) and
 blocks of text. Menus, footers, adverts and the like are left out by their tag, role
-or class. Every page scores its containers and votes for the path of the best
+or class; a class alone does not leave out what holds the page's article. Every page scores its containers and votes for the path of the best
 one: tags and classes from the root, with digits generalised. Votes are counted
 per host in Spark. In a second reading each page gives the text of all
 containers at its host's winning path, or of its own best one if those hold none.
@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -56,45 +57,103 @@ SIDE_WORDS = re.compile(
     r"|subscribe|subscription|toolbar|widgets?)(?:\b|_)",
     re.IGNORECASE,
 )
+#: Readers' comments can be longer than the article, so their length does not speak for them.
+COMMENTS = re.compile(r"comments?(?:\b|_)|disqus", re.IGNORECASE)
+#: Elements whose text shows that the one around them is no side part; of articles, the longest does.
+MAIN_TAGS = {"main", "h1", "article"}
 #: Classes of an element that mark it as the article itself.
 MAIN_WORDS = re.compile(r"(?:\b|_)(?:article|content|entry|main|post|story|text)(?:\b|_)", re.IGNORECASE)
 
 
+@dataclass
+class SidePart:
+    """An element that its class or id ``name`` calls a side part, the one around it, and where its blocks begin and end."""
+
+    name: str
+    outer: SidePart | None
+    first: int
+    last: int = 0
+    has_main: bool = False
+    dropped: bool = False
+
+
 @dataclass
 class Container:
-    """An element with its path, where its blocks begin and end, and its score."""
+    """An element with its path, its weight, the side part it lies in, and where its blocks begin and end."""
 
     path: str
     weight: float
+    part: SidePart | None
     first: int
     last: int = 0
 
 
+def united(elements: Iterable[SidePart | Container]) -> Iterator[slice]:
+    """The blocks of elements given in page order, those of nested ones once."""
+    at = 0
+    for element in elements:
+        yield slice(max(at, element.first), max(at, element.last))
+        at = max(at, element.last)
+
+
 @dataclass
 class Page:
     """The kept blocks of a page, in order, and its containers."""
 
     blocks: list[str] = field(default_factory=list)
     linked: list[int] = field(default_factory=list)
+    parts: list[SidePart | None] = field(default_factory=list)
     containers: list[Container] = field(default_factory=list)
 
+    def unlinked(self) -> list[int]:
+        """The length of each block without its links."""
+        return [len(block) - linked for block, linked in zip(self.blocks, self.linked)]
+
+    def drop_side_parts(self, named: list[SidePart]) -> None:
+        """Drop the elements ``named`` as side parts, in page order, unless they hold the article.
+
+        They do if they have its heading or element, or if those of the same name have
+        most of the page's unlinked text. Comments are dropped first if other text is left.
+        """
+        own = self.unlinked()
+        comments = [part for part in named if COMMENTS.match(part.name) and not part.has_main]
+        others = list(own)
+        for blocks in united(comments):
+            others[blocks] = [0] * (blocks.stop - blocks.start)
+        if any(others):
+            own = others
+            for part in comments:
+                part.dropped = True
+        sizes = [0, *accumulate(own)]
+        by_name: dict[str, list[SidePart]] = {}
+        for part in named:
+            by_name.setdefault(part.name, []).append(part)
+        for alike in by_name.values():
+            if 2 * sum(sizes[blocks.stop] - sizes[blocks.start] for blocks in united(alike)) <= sizes[-1]:
+                for part in alike:
+                    part.dropped = part.dropped or not part.has_main
+        for part in named:
+            part.dropped = part.dropped or (part.outer is not None and part.outer.dropped)
+        keep = [part is None or not part.dropped for part in self.parts]
+        places = [0, *accumulate(keep)]
+        self.blocks, self.linked, self.parts = (
+            [x for x, kept in zip(column, keep) if kept] for column in (self.blocks, self.linked, self.parts)
+        )
+        self.containers = [c for c in self.containers if c.part is None or not c.part.dropped]
+        for container in self.containers:
+            container.first, container.last = places[container.first], places[container.last]
+
     def best(self) -> Container | None:
         """The container with the highest score."""
-        sizes = [0]
-        for block, linked in zip(self.blocks, self.linked):
-            sizes.append(sizes[-1] + len(block) - linked)
+        sizes = [0, *accumulate(self.unlinked())]
         return max(
             self.containers, key=lambda c: (c.weight * (sizes[c.last] - sizes[c.first]), c.path.count(">")), default=None
         )
 
     def text(self, path: str | None = None) -> str:
         """The blocks of all containers at ``path``, one per line; without any, those of the best container."""
-        found: list[str] = []
-        at = 0
-        for container in self.containers:
-            if container.path == path:
-                found += self.blocks[max(at, container.first) : container.last]
-                at = max(at, container.last)
+        at_path = united(c for c in self.containers if c.path == path)
+        found = [block for blocks in at_path for block in self.blocks[blocks]]
         if not found:
             best = self.best()
             found = self.blocks if best is None else self.blocks[best.first : best.last]
@@ -104,8 +163,13 @@ class Page:
 def read_page(source: str) -> Page:
     """Read a page; unclosed, misplaced and cut-off tags are tolerated."""
     page = Page()
-    # Open elements: tag, its container, whether its text is left out.
-    open_elements: list[tuple[str, Container | None, bool]] = []
+    # Open elements: tag, its container, whether its text is left out, the side part it is or lies in, and
+    # for main elements the unlinked text before them.
+    open_elements: list[tuple[str, Container | None, bool, SidePart | None, int | None]] = []
+    named_parts: list[SidePart] = []
+    part: SidePart | None = None
+    unlinked = 0
+    longest: tuple[int, SidePart | None] = (0, None)
     parts: list[str] = []
     links = in_article = 0
     linked = 0
@@ -113,21 +177,36 @@ def read_page(source: str) -> Page:
     path = ""
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, unlinked
         if parts:
             block = " ".join(html.unescape("".join(parts)).split())
             if block:
                 page.blocks.append(block)
                 page.linked.append(min(linked, len(block)))
+                page.parts.append(part)
+                unlinked += len(block) - page.linked[-1]
             parts.clear()
         linked = 0
 
+    def holds_main(part: SidePart | None) -> None:
+        while part and not part.has_main:
+            part.has_main = True
+            part = part.outer
+
     def close(to: int) -> None:
-        nonlocal side, path, links, in_article
-        flush_needed = any(tag in BLOCKS for tag, _, _ in open_elements[to:])
+        nonlocal side, path, links, in_article, part, longest
+        after = open_elements[to - 1][3] if to else None
+        flush_needed = part is not after or any(element[0] in BLOCKS for element in open_elements[to:])
         if flush_needed:
             flush()
-        for tag, container, _ in reversed(open_elements[to:]):
+        for tag, container, _, within, before in reversed(open_elements[to:]):
+            if within:
+                within.last = len(page.blocks)
+            if before is not None and unlinked > before:
+                if tag != "article":
+                    holds_main(within)
+                elif unlinked - before > longest[0]:
+                    longest = (unlinked - before, within)
             links -= tag == "a"
             in_article -= tag == "article"
             if container:
@@ -135,6 +214,7 @@ def read_page(source: str) -> Page:
                 path = container.path.rpartition(">")[0]
         del open_elements[to:]
         side = open_elements[-1][2] if open_elements else False
+        part = after
 
     at = 0
     for token in TOKENS.finditer(source):
@@ -168,24 +248,32 @@ def read_page(source: str) -> Page:
         named = f"{marks.get('class', '')} {marks.get('id', '')}"
         own = tag in SIDE_TAGS and not (tag == "header" and in_article)
         own = own or "hidden" in marks or marks.get("role", "").lower() in SIDE_ROLES
-        own = own or (tag not in ("body", "html", "article", "main") and bool(SIDE_WORDS.search(named)))
         if own and not side:
             flush()
         side = side or own
+        if not side and tag not in ("body", "html", "article", "main") and SIDE_WORDS.search(named):
+            flush()
+            name = next(word for word in named.split() if SIDE_WORDS.search(word))
+            part = SidePart(re.sub(r"\d+", "0", name), part, len(page.blocks))
+            named_parts.append(part)
         container = None
         if tag in CONTAINERS and not side:
             classes = ".".join(sorted(re.sub(r"\d+", "0", marks.get("class", "")).split()))
             path = f"{path}>{tag}.{classes}" if classes else f"{path}>{tag}"
             weight = CONTAINERS[tag] * (1.4 if tag not in ("body", "article") and MAIN_WORDS.search(named) else 1)
-            container = Container(path, weight, len(page.blocks))
+            container = Container(path, weight, part, len(page.blocks))
             page.containers.append(container)
         links += tag == "a"
         in_article += tag == "article"
-        open_elements.append((tag, container, side))
+        is_main = tag in MAIN_TAGS and not any(map(COMMENTS.match, named.split()))
+        open_elements.append((tag, container, side, part, unlinked if is_main else None))
     if not side:
         parts.append(source[at:])
     flush()
     close(0)
+    holds_main(longest[1])
+    if named_parts:
+        page.drop_side_parts(named_parts)
     return page
 
 
