@@ -228,9 +228,17 @@ def near_duplicate_groups(
 def keep_one_of_each_group(
     docs: DataFrame, rule: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents without those that duplicate another one, with all their columns."""
-    groups = near_duplicate_groups(docs, rule, id_col, text_col)
-    dropped = materialize(groups.filter("not kept").select(id_col))
-    marked = mark_possible(docs, dropped.select(F.col(id_col).alias("id")), id_col, "_possible")
-    doubtful = marked.filter("_possible").join(dropped, id_col, "left_anti").select(*marked.columns)
-    return marked.filter("not _possible").union(doubtful).select(*docs.columns)
+    """The documents without those that duplicate another one, with all their columns.
+
+    Documents are told apart by id and text: of rows that repeat both one is kept, and rows
+    that share only an id are judged each by its text. Rows with a null id are all kept.
+    """
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.withColumn("_key", F.when(F.col(id_col).isNotNull(), key))
+    groups = near_duplicate_groups(keyed, rule, "_key", text_col).filter("_key is not null")
+    found = groups.groupBy("_key").agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
+    found = materialize(found.filter("rows > 1 or not kept"))
+    marked = mark_possible(keyed, found.select(F.col("_key").alias("id")), "_key", "_possible")
+    marked = marked.withColumn("_possible", F.col("_possible") & F.col("_key").isNotNull())
+    doubtful = marked.filter("_possible").dropDuplicates(["_key"]).join(found.filter("not kept"), "_key", "left_anti")
+    return marked.filter("not _possible").select(*docs.columns).union(doubtful.select(*docs.columns))
