@@ -16,15 +16,15 @@ from shelfwise.llm.near_duplicates import keep_one_of_each_group
 from shelfwise.llm.packing import SequenceLimits, cut_documents, pack_pieces
 from shelfwise.llm.personal_data import mask_personal_data
 from shelfwise.llm.quality_classifier import quality_score, train
-from shelfwise.llm.queries import LEAST_QUALITY, vocabulary
+from shelfwise.llm.queries import LEAST_QUALITY, QUALITY_METADATA, vocabulary
 from shelfwise.llm.repetition import keep_unrepetitive
 from shelfwise.session import new_run_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, does not reject."""
-    model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.filter(quality_score(docs, model) >= LEAST_QUALITY)
+    model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), metadata=QUALITY_METADATA)
+    return docs.filter(quality_score(docs, model, metadata=QUALITY_METADATA) >= LEAST_QUALITY)
 
 
 def unrepetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from shelfwise.session import new_run_dir
 
 #: Score from which on a text counts as good.
 LEAST_QUALITY = 0.3
+#: Columns that the quality classifier pairs with words and structure.
+QUALITY_METADATA = ("n_chars",)
 
 
 def vocabulary(name: str) -> str:
@@ -92,8 +94,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of every document, learned from the labels outside the held-out fold."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    model = train(docs, labels.filter(fold() != 0))
-    scored = docs.select("doc_id", (fold() == 0).alias("held_out"), quality_score(docs, model).alias("score"))
+    model = train(docs, labels.filter(fold() != 0), metadata=QUALITY_METADATA)
+    score = quality_score(docs, model, metadata=QUALITY_METADATA)
+    scored = docs.select("doc_id", (fold() == 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
 
 
