@@ -1,16 +1,16 @@
-"""Shared fixtures: one local Spark session and builders for small library tables."""
+"""Shared fixtures: one local Spark session and libraries built from rows of dicts."""
 
 from __future__ import annotations
 
 import os
 import sys
-from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+from library_rows import write_tables
 from shelfwise.session import build_session
 from shelfwise.sources.library import load_library
 from shelfwise.sources.schema import TABLE_SCHEMAS
@@ -37,29 +37,6 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-def utc(*parts: int) -> datetime:
-    """An aware UTC datetime, as the tables store instants."""
-    return datetime(*parts, tzinfo=timezone.utc)
-
-
-def _row(name: str, values: dict) -> tuple:
-    fields = TABLE_SCHEMAS[name].fields
-    unknown = set(values) - {f.name for f in fields}
-    if unknown:
-        raise KeyError(f"{name}: unknown columns {sorted(unknown)}")
-    return tuple(values.get(f.name) for f in fields)
-
-
-def write_tables(spark, folder: Path, **tables: list[dict]) -> str:
-    """Write each named table (missing ones empty) as Parquet under ``folder``."""
-    for name, schema in TABLE_SCHEMAS.items():
-        rows = [_row(name, r) for r in tables.get(name, [])]
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(
-            str(folder / f"{name}.parquet")
-        )
-    return str(folder)
-
-
 @pytest.fixture
 def tables(spark, tmp_path):
     """Build a library from keyword lists of row dicts and load it."""
@@ -68,25 +45,3 @@ def tables(spark, tmp_path):
         return load_library(spark, write_tables(spark, tmp_path, **tables), tuple(TABLE_SCHEMAS))
 
     return build
-
-
-B = ord("b") << 32
-I = ord("i") << 32
-P = ord("p") << 32
-
-
-def bib_id(n: int) -> int:
-    return B + n
-
-
-def item_id(n: int) -> int:
-    return I + n
-
-
-def patron_id(n: int) -> int:
-    return P + n
-
-
-def meta(kind: str, n: int, updated: datetime | None = None) -> dict:
-    base = {"b": B, "i": I, "p": P}[kind]
-    return {"id": base + n, "record_type_code": kind, "record_num": n, "record_last_updated_gmt": updated}

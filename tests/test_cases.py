@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from conftest import bib_id, item_id, meta, patron_id, utc
+from library_rows import bib_id, item_id, meta, patron_id, utc
 
 from shelfwise.operators import categories, discovery, exports, holds, notices, usage
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from conftest import bib_id, item_id, meta, utc
+from library_rows import bib_id, item_id, meta, utc
 
 from shelfwise.operators import collection
 

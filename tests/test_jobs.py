@@ -46,7 +46,7 @@ def test_notice_files(spark, data_dir, tmp_path):
 
 
 def test_quoted_csv_round_trip(spark, tables, tmp_path):
-    from conftest import bib_id, item_id, meta, patron_id, utc
+    from library_rows import bib_id, item_id, meta, patron_id, utc
 
     # A made-up title with a quote, a tab and a pipe, to check the writer escapes them.
     tables(

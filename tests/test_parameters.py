@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from conftest import item_id, patron_id, utc, write_tables
+from library_rows import item_id, patron_id, utc, write_tables
 
 from shelfwise.plans import jobs, reports
 

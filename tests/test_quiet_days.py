@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from conftest import bib_id, meta, patron_id, utc, write_tables
+from library_rows import bib_id, meta, patron_id, utc, write_tables
 from shelfwise.operators.enrichment import parse_summary
 from shelfwise.plans import jobs, reports
 from shelfwise.sinks.files import xml_escape
