@@ -12,6 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.bit_fingerprints import Closeness, fingerprint_groups
+from shelfwise.llm.fill_in_middle import fill_in_middle, restored_text
 from shelfwise.llm.main_text import extract_main_text
 from shelfwise.llm.near_duplicates import Similarity, near_duplicate_groups
 from shelfwise.llm.packing import SequenceLimits, cut_documents, pack_pieces
@@ -106,3 +108,22 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("base_sha256", F.sha2("strict_spans", 256)).select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"
     )
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of its output and of the text restored from it."""
+    found = fill_in_middle(documents(spark, folder))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def close_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most four bits."""
+    return fingerprint_groups(documents(spark, folder), Closeness(words=4, bits=4))
