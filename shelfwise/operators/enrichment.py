@@ -20,11 +20,12 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.config import CATALOGUE_RECORD_URL, PROVIDER_BASE_URL
+from shelfwise.operators.numbering import numbered
 from shelfwise.operators.records import bib_max_identifiers
 from shelfwise.session import materialize
 from shelfwise.functions.text import (
@@ -239,16 +240,17 @@ def feed_items(
     text = F.when(
         own.isNotNull() & (F.length(own) > 0), trim_summary(own, link)
     ).otherwise(F.coalesce(F.col("provider_summary"), F.lit("")))
-    w = Window.partitionBy("category").orderBy(
-        F.col("cataloging_date_gmt").desc_nulls_first(), F.col("bib_num").desc(), F.col("summary")
-    )
-    return rows.select(
+    entries = rows.select(
         "category",
-        F.row_number().over(w).cast("int").alias("position"),
         "bib_num",
         display_title(F.col("title"), F.col("author"), null_title="None").alias("title"),
         link.alias("link"),
         description_html(F.coalesce(F.col("small_cover"), F.lit("None")), text).alias("description"),
+        "cataloging_date_gmt",
+    )
+    newest_first = [F.col("cataloging_date_gmt").desc_nulls_first(), F.col("bib_num").desc(), F.col("description")]
+    return numbered(entries, "category", newest_first, "position").select(
+        "category", "position", "bib_num", "title", "link", "description"
     )
 
 

@@ -64,37 +64,21 @@ def notice_file_lines(lib, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """``file, line, text`` of the nine notice files of ``as_of``.
 
     Pickup, seven overdue weeks and courtesy; pipe-delimited, NULL empty,
-    money with two decimals, nothing quoted. Header lines are added by
-    :func:`circulation_notice_files` so that empty files still get one.
+    money with two decimals, nothing quoted. Overdue and courtesy lines go by patron. Header lines are
+    added by :func:`circulation_notice_files` so that empty files still get one.
     """
     stamp = file_stamp(as_of, "%m%d%y")
-    pickup = notices.pickup_notices(lib)
-    pickup_lines = number_lines(
-        pickup,
-        F.lit(f"holds{stamp}.txt"),
-        render_line([F.col(c) for c in notices.PICKUP_COLUMNS], "|"),
-        [F.col(c) for c in notices.PICKUP_COLUMNS],
-        first_line=2,
+    values = [money_text(F.col(c)) if c == "money_owed" else F.col(c) for c in notices.NOTICE_COLUMNS]
+    notice = [F.col("patron_no").alias("patron"), render_line(values, "|").alias("text")]
+    week = F.concat(F.lit(f"overdue{stamp}_"), F.col("week").cast("string"), F.lit(".txt"))
+    pickup = [F.lit(None).cast("string").alias("patron"), render_line([F.col(c) for c in notices.PICKUP_COLUMNS], "|").alias("text")]
+    rows = (
+        notices.pickup_notices(lib)
+        .select(F.lit(f"holds{stamp}.txt").alias("file"), *pickup)
+        .unionByName(notices.overdue_notices(lib, as_of).select(week.alias("file"), *notice))
+        .unionByName(notices.courtesy_notices(lib, as_of).select(F.lit(f"renew{stamp}.txt").alias("file"), *notice))
     )
-
-    def notice_text(df: DataFrame) -> DataFrame:
-        cols = [
-            money_text(F.col(c)) if c == "money_owed" else F.col(c) for c in notices.NOTICE_COLUMNS
-        ]
-        return df.withColumn("_text", render_line(cols, "|"))
-
-    order = [F.col("patron_no"), F.col("_text")]
-    overdue = notice_text(notices.overdue_notices(lib, as_of))
-    overdue_lines = number_lines(
-        overdue,
-        F.concat(F.lit(f"overdue{stamp}_"), F.col("week").cast("string"), F.lit(".txt")),
-        F.col("_text"),
-        order,
-        first_line=2,
-    )
-    courtesy = notice_text(notices.courtesy_notices(lib, as_of))
-    courtesy_lines = number_lines(courtesy, F.lit(f"renew{stamp}.txt"), F.col("_text"), order, first_line=2)
-    return pickup_lines.unionByName(overdue_lines).unionByName(courtesy_lines)
+    return number_lines(rows, "file", F.col("text"), [F.col("patron"), F.col("text")], first_line=2)
 
 
 def circulation_notice_files(

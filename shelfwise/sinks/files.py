@@ -5,10 +5,9 @@ share in parallel. Two layouts are used:
 
 * **Named files** (:func:`write_named_files`): a DataFrame of
   ``file, line, text`` is written as one directory per file name
-  (``{path}/file={name}/part-*.txt``). Each file's lines are routed to one task
-  and sorted by line number, so each name holds exactly one ordered part.
-  Used for outputs bounded by one day or one category (notices, the day's
-  checkout export, search lists, feed documents).
+  (``{path}/file={name}/part-*.txt``). The lines are dealt out by ranges, so a
+  small file is one part and a large one several, in the order of their names.
+  Used for notices, the day's checkout export, search lists and feed documents.
 * **Parallel parts with a header** (:func:`write_parts_with_header`): the header
   is the first partition of a union, so ``part-00000`` holds it and the data
   parts follow; concatenated in name order they form the file. Used for the
@@ -21,10 +20,12 @@ the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.operators.numbering import numbered
+
 LINES_SCHEMA = T.StructType(
     [
         T.StructField("file", T.StringType(), False),
@@ -59,15 +60,12 @@ def number_lines(
 ) -> DataFrame:
     """``file, line, text`` with lines numbered from ``first_line`` within each file.
 
-    Each file's rows are numbered in one window partition; callers use this for
-    outputs bounded by a day or a category.
+    The tasks share the lines of a large file; see :func:`shelfwise.operators.numbering.numbered`.
     """
     f = F.col(file) if isinstance(file, str) else file
-    staged = rows.select(f.alias("file"), text.alias("text"), *[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    w = Window.partitionBy("file").orderBy(*[F.col(f"_o{i}") for i in range(len(order))])
-    return staged.select(
-        "file", (F.row_number().over(w) + F.lit(first_line - 1)).cast("int").alias("line"), "text"
-    )
+    keys = [f"_o{i}" for i in range(len(order))]
+    staged = rows.select(f.alias("file"), text.alias("text"), *[o.alias(k) for o, k in zip(order, keys)])
+    return numbered(staged, "file", [F.col(k) for k in keys], "line", first_line).select("file", "line", "text")
 
 
 def header_lines(spark: SparkSession, headers: dict[str, str]) -> DataFrame:
@@ -76,9 +74,12 @@ def header_lines(spark: SparkSession, headers: dict[str, str]) -> DataFrame:
 
 
 def write_named_files(lines: DataFrame, path: str) -> None:
-    """Write ``file, line, text`` rows as one ordered part per file name."""
+    """Write ``file, line, text`` rows as one folder per file name, with its lines in order.
+
+    The tasks take ranges of lines, so a large file has several parts; in name order they form it.
+    """
     (
-        lines.repartition("file")
+        lines.repartitionByRange("file", "line")
         .sortWithinPartitions("file", "line")
         .select("file", "text")
         .write.mode("overwrite")
