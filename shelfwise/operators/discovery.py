@@ -7,13 +7,15 @@ from one grouped pass over ``subfield``. All categories are computed at once: a
 ``category`` column replaces one query per category, so the field tables are
 scanned once however many categories there are.
 
-Search lists keep the 20 highest-numbered titles per category. The top-k is a
+Search lists keep the 20 highest-numbered titles per category. The catalogue is read from the
+highest record number down until every list is full. The top-k of a part is a
 ``row_number`` window with a filter, which Spark plans as a partial group
 limit before the shuffle: each task forwards at most k rows per category.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,12 +43,48 @@ def _bib_nums(lib: Library) -> DataFrame:
     )
 
 
+def highest_numbered_first(lib: Library, at_once: int) -> Iterator[tuple[Library, DataFrame | None]]:
+    """The catalogue in parts, from the highest record number down.
+
+    Each part is a library that reads little else, and the ``record_id`` of its titles. The first part has at
+    least ``at_once`` titles and each later one about four times as many as all before it, so a reader that stops early
+    has read little more than it needed. Titles without a record number come first. A small catalogue is one part, with None for all titles.
+    """
+    nums = _bib_nums(lib)
+    shares = [4.0**-i for i in range(12, 0, -1)]
+    count, bounds = nums.agg(F.count("*"), F.percentile_approx("bib_num", [1 - s for s in shares])).first()
+    starts = [bound for share, bound in zip(shares, bounds or []) if share * count >= at_once]
+    if not starts:
+        yield lib, None
+        return
+    unnumbered = lib.bib_record.select("record_id").join(nums, "record_id", "left_anti")
+    if not unnumbered.isEmpty():
+        yield lib, unnumbered
+    number = F.col("bib_num")
+    for start, end in zip([*starts, None], [None, *starts]):
+        titles = nums
+        if start is not None:
+            titles = titles.filter(number > start)
+        if end is not None:
+            titles = titles.filter(number <= end)
+        first, last = titles.agg(F.min("record_id"), F.max("record_id")).first()
+        if first is not None:
+            yield lib.of_titles(first, last), titles.select("record_id")
+
+
+def _top_numbered(candidates: DataFrame, k: int) -> DataFrame:
+    """The ``k`` highest-numbered rows per category with their ``rank``; unnumbered ones come first."""
+    w = Window.partitionBy("category").orderBy(F.col("bib_num").desc_nulls_first(), F.col("record_id").desc())
+    return candidates.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+
+
 def new_titles_ranked(
     lib: Library,
     kind: str | None = None,
     categories=DEFAULT_CATEGORIES,
     years=NEW_TITLE_YEARS,
     k: int = 20,
+    at_once: int = 100_000,
 ) -> DataFrame:
     """``category, rank, bib_num, identifier`` for the ISBN and UPC search lists.
 
@@ -55,27 +93,36 @@ def new_titles_ranked(
     recent-year publication date, an identifier field and a primary copy
     link; no recency test applies. The ISBN lists take the greatest 020 of any
     subfield letter, so a price can win; the UPC lists take the greatest 024$a.
+
+    Titles are read from the highest record number down, about ``at_once`` at first, and
+    only as far as some category still has fewer than ``k``.
     """
-    cats = list_categories(categories, kind)
-    isbn_lists = [c.slug for c in cats if c.list_kind == "isbn"]
+    wanting = list_categories(categories, kind)
+    isbn_lists = [c.slug for c in wanting if c.list_kind == "isbn"]
     is_isbn = F.col("category").isin(isbn_lists) if isbn_lists else F.lit(False)
     identifier = F.when(is_isbn, F.col("isbn_any")).otherwise(F.col("upc"))
     present = F.when(is_isbn, F.col("has_isbn_field")).otherwise(F.col("has_upc_field"))
-    candidates = (
-        classified_titles(lib, categories, years)
-        .filter(F.col("category").isin([c.slug for c in cats]))
-        .filter(F.col("recent_year") & present & F.col("has_primary"))
-        .select("category", F.col("bib_record_id").alias("record_id"), identifier.alias("identifier"))
-        .join(_bib_nums(lib), "record_id", "left")
-    )
-    w = Window.partitionBy("category").orderBy(
-        F.col("bib_num").desc_nulls_first(), F.col("record_id").desc()
-    )
-    return (
-        candidates.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select("category", F.col("rank").cast("int").alias("rank"), "bib_num", "identifier")
-    )
+    found: DataFrame | None = None
+    for part, titles in highest_numbered_first(lib, at_once):
+        candidates = (
+            classified_titles(part, wanting, years, titles=titles)
+            .filter(F.col("recent_year") & present & F.col("has_primary"))
+            .select("category", F.col("bib_record_id").alias("record_id"), identifier.alias("identifier"))
+            .join(_bib_nums(lib), "record_id", "left")
+        )
+        top = _top_numbered(candidates, k)
+        if titles is None:
+            found = top
+            break
+        top = materialize(top)
+        found = top if found is None else found.unionByName(top)
+        full = {r["category"] for r in found.groupBy("category").count().filter(F.col("count") >= k).collect()}
+        wanting = [c for c in wanting if c.slug not in full]
+        if not wanting:
+            break
+    if titles is not None:
+        found = _top_numbered(found.drop("rank"), k)
+    return found.select("category", "rank", "bib_num", "identifier")
 
 
 def new_title_search_lists(

@@ -26,6 +26,14 @@ from shelfwise.sources.schema import TABLE_NAMES, TABLE_SCHEMAS, compatible
 
 _EPOCH = datetime(1970, 1, 1)
 
+#: The column with the title's record id in the tables whose rows belong to titles.
+TITLE_ID = {
+    "bib_record": "record_id",
+    "bib_record_property": "bib_record_id",
+    "bib_record_item_record_link": "bib_record_id",
+    "subfield": "record_id",
+}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
@@ -110,6 +118,17 @@ class Library:
             df = df.filter(c < F.lit(as_instant(end)))
         return _to_wall_clock(df)
 
+    def of_titles(self, first: int, last: int) -> Library:
+        """The library with only the titles whose record ids lie from ``first`` to ``last``.
+
+        The bounds are applied to the stored ids of the title tables, so the Parquet reader skips other titles.
+        """
+        kept = {
+            name: df.filter(F.col(TITLE_ID[name]).between(first, last)) if name in TITLE_ID else df
+            for name, df in self.raw.items()
+        }
+        return Library(kept)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
