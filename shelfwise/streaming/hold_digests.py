@@ -1,24 +1,25 @@
 """Hold confirmations as a Structured Streaming job.
 
 New holds arrive as files in a landing folder, in arrival order. The stream
-reads them with the declared ``holds`` schema, keeps the non-interlibrary holds
-placed after the start cursor, resolves each to its title(s) and addresses by
-stream-static joins, and drops repeated confirmation lines with streaming
-deduplication state. Each micro-batch then writes one digest per address to
-an outbox table, partitioned by batch id.
+reads them with the declared ``holds`` schema and keeps the non-interlibrary holds
+placed after the start cursor. Each micro-batch resolves its holds to titles and addresses,
+looking up only the titles it has, and drops the lines that were delivered before. It then writes one digest per
+address to an outbox table, partitioned by batch id.
+
+Delivered lines are remembered in a ledger: a table with one folder per day on which holds were
+placed. A batch reads only the days of its own lines, so nothing that a batch holds in memory or
+looks through grows with the age of the stream.
 
 Exactly-once delivery rests on three pieces:
 
-* the checkpoint records which files each batch read and the deduplication
-  state, so a restart resumes where the last committed batch ended;
-* a replayed batch rewrites its own ``batch_id`` partition of the outbox
-  (dynamic partition overwrite) instead of appending a second copy;
-* redelivered holds produce the same line key and are dropped by the state.
+* the checkpoint records which files each batch read, so a restart resumes where
+  the last committed batch ended;
+* a replayed batch ignores its own lines in the ledger and rewrites its own ``batch_id``
+  partitions of outbox and ledger instead of appending a second copy;
+* redelivered holds give lines that the ledger has, and are dropped.
 
-Late rows (placed before rows already seen) are still confirmed. The
-deduplication state keeps every line key unless ``late_tolerance`` is given;
-then keys older than the watermark are evicted and rows arriving later than
-that tolerance are dropped.
+Late rows (placed before rows already seen) are still confirmed, unless ``late_tolerance`` is given;
+then rows that arrive later than that are dropped.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.config import CATALOGUE_RECORD_URL, FIRST_CURSOR
 from shelfwise.functions.text import digest_title
-from shelfwise.operators.holds import digest_lines, hold_targets, patron_emails
-from shelfwise.operators.records import bib_title_combos
+from shelfwise.operators.holds import digest_lines, new_holds_from
+from shelfwise.session import materialize, new_run_dir, path_exists
 from shelfwise.sources.library import Library, as_instant, utc_wall_clock
 from shelfwise.sources.schema import TABLE_SCHEMAS
 
@@ -44,6 +45,10 @@ OUTBOX_SCHEMA = (
 )
 
 
+#: Delivered lines; the days and batches are folders.
+LEDGER_SCHEMA = "email string, bib_num int, t timestamp_ntz, title string, day date, batch_id long"
+
+
 def hold_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of holds files in ``landing`` with the declared schema."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["holds"])
@@ -52,40 +57,35 @@ def hold_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def new_hold_lines(
-    holds: DataFrame,
-    lib: Library,
-    since: datetime = FIRST_CURSOR,
-    late_tolerance: str | None = None,
-) -> DataFrame:
-    """Deduplicated ``email, bib_num, t, title`` rows of a holds stream.
+def confirmable(holds: DataFrame, since: datetime = FIRST_CURSOR, late_tolerance: str | None = None) -> DataFrame:
+    """The non-interlibrary holds of a stream that were placed after ``since``, a test on the stored instant."""
+    h = holds.filter((F.col("placed_gmt") > F.lit(as_instant(since))) & (F.col("is_ill") == F.lit(False)))
+    if late_tolerance:
+        h = h.withWatermark("placed_gmt", late_tolerance).dropDuplicatesWithinWatermark(["id"])
+    return h
+
+
+def new_hold_lines(holds: DataFrame, lib: Library) -> DataFrame:
+    """Distinct ``email, bib_num, t, title`` rows of a batch of holds, with the ``day`` of ``t``.
 
-    The cursor test runs on the stored instant. Titles are stripped as they are
-    printed before repeats are dropped, so two forms of a title give one line.
+    Titles are stripped as they are printed before repeats are dropped, so two forms of a title give one line.
     Untitled rows are dropped here: they produce no line.
     """
-    h = holds.filter(
-        (F.col("placed_gmt") > F.lit(as_instant(since))) & (F.col("is_ill") == F.lit(False))
-    )
-    if late_tolerance:
-        # The watermark runs on the stored instant; the line keeps the wall clock.
-        h = h.withWatermark("placed_gmt", late_tolerance)
-    h = h.select(
-        "patron_record_id", "record_id", "placed_gmt", utc_wall_clock(F.col("placed_gmt")).alias("t")
-    )
-    targets = hold_targets(lib).select("record_id", "bib_record_id", "bib_num")
-    titles = bib_title_combos(lib).withColumnRenamed("record_id", "bib_record_id")
-    lines = (
-        h.join(patron_emails(lib), "patron_record_id")
-        .join(targets, "record_id")
-        .join(titles, "bib_record_id", "left")
-        .filter(F.col("title").isNotNull())
-        .withColumn("title", digest_title("title"))
-        .select(*LINE_KEY, "placed_gmt")
-    )
-    if late_tolerance:
-        return lines.dropDuplicatesWithinWatermark(list(LINE_KEY))
-    return lines.dropDuplicates(list(LINE_KEY))
+    rows = new_holds_from(lib, holds.withColumn("placed_gmt", utc_wall_clock(F.col("placed_gmt"))))
+    lines = rows.filter(F.col("title").isNotNull()).withColumn("title", digest_title("title")).select(*LINE_KEY)
+    return lines.distinct().withColumn("day", F.to_date("t"))
+
+
+def undelivered(lines: DataFrame, ledger: str, batch_id: int) -> DataFrame:
+    """The ``lines`` that no batch but ``batch_id`` has delivered, by the ledger of their days."""
+    spark = lines.sparkSession
+    days = [f"{ledger}/day={row.day}" for row in lines.select("day").distinct().collect()]
+    days = [day for day in days if path_exists(spark, day)]
+    if not days:
+        return lines
+    earlier = spark.read.schema(LEDGER_SCHEMA).option("basePath", ledger).parquet(*days)
+    same = [lines[key].eqNullSafe(earlier[key]) for key in ("day", *LINE_KEY)]
+    return lines.join(earlier.filter(F.col("batch_id") != batch_id), same, "left_anti")
 
 
 def batch_digests(lines: DataFrame, batch_id: int, link_base: str = CATALOGUE_RECORD_URL) -> DataFrame:
@@ -114,21 +114,29 @@ def start_hold_digest_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the confirmation stream; ``available_now`` drains the landing folder and stops."""
-    lines = new_hold_lines(hold_stream(spark, landing, max_files_per_trigger), lib, since, late_tolerance)
+    """Start the confirmation stream; ``available_now`` drains the landing folder and stops.
+
+    The ledger of delivered lines is kept beside ``outbox``, in the folder of that name with ``_ledger`` added.
+    """
+    ledger = f"{outbox.rstrip('/')}_ledger"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch_digests(batch, batch_id)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(outbox)
-        )
+        # Streams run without adaptive execution. The written holds are read by the outer session,
+        # whose joins split the holds of a bestseller among tasks.
+        landed = new_run_dir(spark, "hold-batches")
+        batch.write.parquet(landed)
+        holds = spark.read.schema(batch.schema).parquet(landed)
+        lines = materialize(undelivered(materialize(new_hold_lines(holds, lib)), ledger, batch_id))
+        for rows, parts, path in (
+            (batch_digests(lines, batch_id), ["batch_id"], outbox),
+            (lines.withColumn("batch_id", F.lit(batch_id).cast("long")), ["day", "batch_id"], ledger),
+        ):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
     # An outbox without deliveries can be read too.
     spark.createDataFrame([], OUTBOX_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(outbox)
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    holds = confirmable(hold_stream(spark, landing, max_files_per_trigger), since, late_tolerance)
+    writer = holds.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

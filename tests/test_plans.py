@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from shelfwise.operators import discovery
+from shelfwise.operators import discovery, notices
 from shelfwise.operators.categories import DEFAULT_CATEGORIES
 from shelfwise.plans import reports
 from shelfwise.sources.library import load_library
@@ -73,3 +73,19 @@ def test_date_windows_reach_the_scan(spark, data_dir):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(checkout_gmt", plan)
     plan = _plan(reports.incremental_holds(spark, str(data_dir / "sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(placed_gmt", plan)
+
+
+def test_only_the_queues_of_the_wanted_records_are_counted(spark, data_dir):
+    lib = load_library(spark, str(data_dir / "sf0.01"))
+    wanted = lib.holds.select("record_id").distinct().limit(3)
+    counts = notices.hold_queue_counts(lib, wanted)
+    assert counts.count() == 3
+    # The holds of other records are dropped below the first, partial count.
+    assert re.search(r"partial_count.*BroadcastHashJoin \[record_id[^\n]*LeftSemi", _plan(counts), re.DOTALL)
+
+
+def test_too_many_records_count_every_queue(spark, data_dir, monkeypatch):
+    lib = load_library(spark, str(data_dir / "sf0.01"))
+    few = sorted(notices.overdue_notices(lib).collect(), key=str)
+    monkeypatch.setattr(notices, "MOST_SENT_IDS", 0)
+    assert sorted(notices.overdue_notices(lib).collect(), key=str) == few != []
