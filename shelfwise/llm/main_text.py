@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from dataclasses import dataclass, field
@@ -25,17 +26,23 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import materialize
 
-ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+#: White space or a slash between attributes, but not the slash that closes a tag.
+GAP = r"(?:\s|/(?!>))"
+#: Attributes as browsers read them: a quote opens a value only after ``=``, and any other is an ordinary character.
+#: The end of the page ends them too. Nothing is read twice, so the time grows with the length of the page alone.
+NAME = r"[^\s/>][^\s/>=]*+"
+VALUE = r"""(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)"""
+ATTRIBUTES = rf"(?:{GAP}++|{NAME}(?:\s*+=\s*+{VALUE}?+)?+)*+"
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     rf"|<(?:svg|math)(?=[\s/]){ATTRIBUTES}/>"
     r"|<(script|style|template|textarea|title|iframe|noscript|svg|math|select|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>"
-    r"|<[!?/][^>]*>",
+    rf"|<(/?)([a-z][^\s/>]*+)((?:[^>=]*+(?=>)|{ATTRIBUTES}))/?(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 #: The attributes of a tag, each with its whole value.
-ATTRIBUTE = re.compile(r"""([^\s"'/>=][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+ATTRIBUTE = re.compile(rf"({NAME})(?:\s*+=\s*+({VALUE}))?")
 
 #: Elements that a page's main text can be the content of, and how much they speak for it.
 CONTAINERS = {"body": 0.7, "div": 1.0, "section": 1.0, "td": 1.0, "main": 1.6, "article": 2.0}
@@ -57,6 +64,13 @@ SIDE_WORDS = re.compile(
     r"|subscribe|subscription|toolbar|widgets?)(?:\b|_)",
     re.IGNORECASE,
 )
+#: What side parts are made of. In an article a side word counts only alone or beside these: a box with the
+#: class ``share-buttons`` is a side part, one with ``share-price`` is not.
+FRAME_WORDS = set(
+    "area bar block body bottom box button buttons card container content footer form group header holder icon icons "
+    "inline inner item items layer left link links list main module overlay panel post posts right row section signup "
+    "site slot stories story strip text title toggle tools top unit view wrap wrapper".split()
+)
 #: Readers' comments can be longer than the article, so their length does not speak for them.
 COMMENTS = re.compile(r"comments?(?:\b|_)|disqus", re.IGNORECASE)
 #: Elements whose text shows that the one around them is no side part; of articles, the longest does.
@@ -65,6 +79,20 @@ MAIN_TAGS = {"main", "h1", "article"}
 MAIN_WORDS = re.compile(r"(?:\b|_)(?:article|content|entry|main|post|story|text)(?:\b|_)", re.IGNORECASE)
 
 
+def side_name(names: str, in_article: bool) -> str | None:
+    """The first of an element's classes and ids that calls it a side part."""
+    for name in names.split() if SIDE_WORDS.search(names) else ():
+        words = [word for word in re.split(r"[\W_\d]+", name) if word]
+        others = [word for word in words if not SIDE_WORDS.fullmatch(word)]
+        if len(others) < len(words) and not (in_article and set(map(str.lower, others)) - FRAME_WORDS):
+            return name
+    return None
+
+
+#: Containers inside one another that have paths of their own; what lies deeper belongs to the last of them.
+MOST_NESTED = 500
+
+
 @dataclass
 class SidePart:
     """An element that its class or id ``name`` calls a side part, the one around it, and where its blocks begin and end."""
@@ -175,6 +203,8 @@ def read_page(source: str) -> Page:
     linked = 0
     side = False
     path = ""
+    nested = 0
+    is_open: dict[str, int] = defaultdict(int)
 
     def flush() -> None:
         nonlocal linked, unlinked
@@ -194,7 +224,7 @@ def read_page(source: str) -> Page:
             part = part.outer
 
     def close(to: int) -> None:
-        nonlocal side, path, links, in_article, part, longest
+        nonlocal side, path, nested, links, in_article, part, longest
         after = open_elements[to - 1][3] if to else None
         flush_needed = part is not after or any(element[0] in BLOCKS for element in open_elements[to:])
         if flush_needed:
@@ -209,7 +239,9 @@ def read_page(source: str) -> Page:
                     longest = (unlinked - before, within)
             links -= tag == "a"
             in_article -= tag == "article"
+            is_open[tag] -= 1
             if container:
+                nested -= 1
                 container.last = len(page.blocks)
                 path = container.path.rpartition(">")[0]
         del open_elements[to:]
@@ -227,14 +259,14 @@ def read_page(source: str) -> Page:
             continue
         tag = tag.lower()
         if token[2]:
-            found = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
-            if found is not None:
-                close(found)
+            if is_open[tag]:
+                close(next(i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag))
             continue
         if tag in BLOCKS:
             flush()
             ended = ENDS.get(tag, ()) or {"p"}
-            for i in range(len(open_elements) - 1, -1, -1):
+            may_end = is_open["p"] or any(map(is_open.__getitem__, ended))
+            for i in range(len(open_elements) - 1, -1, -1) if may_end else ():
                 name = open_elements[i][0]
                 if name in ended or name == "p":
                     close(i)
@@ -244,20 +276,22 @@ def read_page(source: str) -> Page:
         if tag in VOID:
             parts.append(" " if tag == "br" and not side else "")
             continue
-        marks = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(token[4])} if token[4].strip() else {}
+        # Of attributes with the same name the first one counts.
+        marks = {k.lower(): v.strip("\"'") for k, v in reversed(ATTRIBUTE.findall(token[4]))} if token[4].strip() else {}
         named = f"{marks.get('class', '')} {marks.get('id', '')}"
         own = tag in SIDE_TAGS and not (tag == "header" and in_article)
         own = own or "hidden" in marks or marks.get("role", "").lower() in SIDE_ROLES
         if own and not side:
             flush()
         side = side or own
-        if not side and tag not in ("body", "html", "article", "main") and SIDE_WORDS.search(named):
+        name = None if side or tag in ("body", "html", "article", "main") else side_name(named, in_article > 0)
+        if name:
             flush()
-            name = next(word for word in named.split() if SIDE_WORDS.search(word))
             part = SidePart(re.sub(r"\d+", "0", name), part, len(page.blocks))
             named_parts.append(part)
         container = None
-        if tag in CONTAINERS and not side:
+        if tag in CONTAINERS and not side and nested < MOST_NESTED:
+            nested += 1
             classes = ".".join(sorted(re.sub(r"\d+", "0", marks.get("class", "")).split()))
             path = f"{path}>{tag}.{classes}" if classes else f"{path}>{tag}"
             weight = CONTAINERS[tag] * (1.4 if tag not in ("body", "article") and MAIN_WORDS.search(named) else 1)
@@ -265,6 +299,7 @@ def read_page(source: str) -> Page:
             page.containers.append(container)
         links += tag == "a"
         in_article += tag == "article"
+        is_open[tag] += 1
         is_main = tag in MAIN_TAGS and not any(map(COMMENTS.match, named.split()))
         open_elements.append((tag, container, side, part, unlinked if is_main else None))
     if not side:

@@ -234,11 +234,13 @@ def keep_one_of_each_group(
     that share only an id are judged each by its text. Rows with a null id are all kept.
     """
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    keyed = docs.withColumn("_key", F.when(F.col(id_col).isNotNull(), key))
-    groups = near_duplicate_groups(keyed, rule, "_key", text_col).filter("_key is not null")
+    keyed = docs.select(
+        F.when(F.col(id_col).isNotNull(), key).alias("_key"), F.col(text_col).alias("_text"), F.struct("*").alias("_row")
+    )
+    groups = near_duplicate_groups(keyed, rule, "_key", "_text").filter("_key is not null")
     found = groups.groupBy("_key").agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
     found = materialize(found.filter("rows > 1 or not kept"))
-    marked = mark_possible(keyed, found.select(F.col("_key").alias("id")), "_key", "_possible")
+    marked = mark_possible(keyed.select("_key", "_row"), found.select(F.col("_key").alias("id")), "_key", "_possible")
     marked = marked.withColumn("_possible", F.col("_possible") & F.col("_key").isNotNull())
     doubtful = marked.filter("_possible").dropDuplicates(["_key"]).join(found.filter("not kept"), "_key", "left_anti")
-    return marked.filter("not _possible").select(*docs.columns).union(doubtful.select(*docs.columns))
+    return marked.filter("not _possible").select("_row.*").union(doubtful.select("_row.*"))

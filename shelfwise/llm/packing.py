@@ -112,7 +112,8 @@ class WordIds(dict):
         if len(self) >= self.entries:
             self.clear()
         stem = word.rstrip(MARKS)
-        if stem and stem != word and b"<|" not in word and stem.decode()[-1].isalpha():
+        # Lower-casing can end a stem in a combining mark, which the marks after it would join.
+        if stem and stem != word and b"<|" not in word and stem.decode().lower()[-1].isalpha():
             ids = self[stem] + self[word[len(stem) :]]
         else:
             text = word.decode()
@@ -210,9 +211,10 @@ def pack_pieces(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), le
 
     All columns of ``pieces`` are kept, so leave out token ids that are not
     needed any more. No length may exceed a sequence. Rows with a null length
-    count as 0 tokens. An empty table gives an empty result.
+    count as 0 tokens. Columns that ``pieces`` has under the two names are replaced. An empty table gives an empty
+    result. Without limits on documents and attention cost only the tokens bind.
     """
-    pieces = materialize(pieces)
+    pieces = materialize(pieces.drop("sequence_id", "offset"))
     groups = max(1, -(-pieces.count() // limits.group_pieces))
     schema = pieces.withColumn("sequence_id", F.lit(0).cast("long")).withColumn("offset", F.lit(0).cast("long")).schema
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))

@@ -146,6 +146,22 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
     )
 
 
-def original_record(head: str = "head", payload: str = "payload") -> Column:
-    """The bytes of a whole capture: head, full payload and the closing empty lines."""
-    return F.concat(F.col(head), F.col(payload), F.encode(F.lit(LINE + LINE), "UTF-8"))
+def original_record(head: str = "head", payload: str = "payload", record_type: str = "record_type") -> Column:
+    """The bytes of a record as it was written: head, payload and the closing empty lines.
+
+    A revisit record has no payload of its own; see :func:`full_capture`.
+    """
+    end = F.encode(F.lit(LINE + LINE), "UTF-8")
+    return F.when(F.col(record_type) == "revisit", F.concat(F.col(head), end)).otherwise(
+        F.concat(F.col(head), F.col(payload), end)
+    )
+
+
+def full_capture(head: str = "head", payload: str = "payload") -> Column:
+    """The bytes of a response record with the payload, also for a record that was written as a revisit."""
+    text = F.regexp_replace(F.decode(head, "UTF-8"), r"\r\n(WARC-Refers-To|WARC-Profile): [^\r\n]*", "")
+    text = F.regexp_replace(text, r"\r\nWARC-Type: revisit", f"{LINE}WARC-Type: response")
+    length = F.octet_length(payload) + len(HTTP_HEAD)
+    line = F.concat(F.lit(f"{LINE}Content-Length: "), length.cast("string"))
+    text = F.regexp_replace(text, F.lit(r"\r\nContent-Length: [0-9]+"), line)
+    return F.concat(F.encode(text, "UTF-8"), F.col(payload), F.encode(F.lit(LINE + LINE), "UTF-8"))
