@@ -1,8 +1,8 @@
 """Addresses and defaults the jobs print; all are caller configuration.
 
 The defaults describe the library deployment the sample tables come from:
-its public catalogue, its content provider for covers and summaries, and the
-day its snapshot was exported.
+its public catalogue and the day its snapshot was exported. The content provider's
+addresses are in :mod:`shelfwise.functions.provider`.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from datetime import date, datetime
 CATALOGUE_RECORD_URL = "https://catalog.example.org/record/C__Rb"
 # Catalogue home page, the link of every feed channel.
 CATALOGUE_HOME_URL = "https://catalog.example.org"
-# Content provider base; covers and summaries hang off it (see enrichment).
-PROVIDER_BASE_URL = "https://covers.example.net"
 # Name printed in feed channel titles.
 LIBRARY_NAME = "the Library"
 

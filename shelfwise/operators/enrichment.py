@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.config import CATALOGUE_RECORD_URL, PROVIDER_BASE_URL
+from shelfwise.functions.config import CATALOGUE_RECORD_URL
+from shelfwise.functions.provider import ProviderAddresses
 from shelfwise.operators.numbering import numbered
 from shelfwise.operators.records import bib_max_identifiers
 from shelfwise.session import materialize
@@ -37,31 +38,14 @@ from shelfwise.functions.text import (
 )
 
 
-def small_cover_url(kind: str, value: Column, base: str = PROVIDER_BASE_URL) -> Column:
-    """Small cover (feeds) for a raw identifier; ``kind`` is ``isbn`` or ``upc``."""
-    return F.concat(F.lit(f"{base}/sc.gif?{kind}="), value)
+def passing_covers(answers: DataFrame, min_bytes: int = 100) -> DataFrame:
+    """URLs whose cached answer is a real image: status 200, body over ``min_bytes``.
 
-
-def medium_cover_url(kind: str, value: Column, base: str = PROVIDER_BASE_URL) -> Column:
-    """Medium cover (carousel) for a cleaned identifier."""
-    return F.concat(F.lit(f"{base}/mc.gif?{kind}="), value)
-
-
-def summary_url(kind: str, value: Column, base: str = PROVIDER_BASE_URL) -> Column:
-    """Provider summary document for a raw identifier."""
-    return F.concat(F.lit(f"{base}/summary.xml?{kind}="), value)
-
-
-def summary_page(url: Column) -> Column:
-    """Human-readable page of a summary document, the "read more" target."""
-    return F.replace(url, F.lit("summary.xml"), F.lit("summary.html"))
-
-
-def passing_covers(responses: DataFrame, min_bytes: int = 100) -> DataFrame:
-    """URLs whose cached answer is a real image: status 200, body over ``min_bytes``."""
-    return responses.filter(
-        (F.col("status_code") == 200) & (F.octet_length("body") > min_bytes)
-    ).select("url")
+    ``answers`` is the response cache, or its index, which has ``body_bytes`` in place of the bodies
+    (see :func:`shelfwise.sources.responses.answer_index`).
+    """
+    size = F.col("body_bytes") if "body_bytes" in answers.columns else F.octet_length("body")
+    return answers.filter((F.col("status_code") == 200) & (size > min_bytes)).select("url")
 
 
 def first_passing(
@@ -101,7 +85,7 @@ def first_passing(
     )
 
 
-def cover_candidates(isbn: Column, upc: Column) -> list[tuple[str, list[Column]]]:
+def cover_candidates(isbn: Column, upc: Column, addresses: ProviderAddresses = ProviderAddresses()) -> list[tuple[str, list[Column]]]:
     """The small-cover (raw identifiers) and medium-cover (cleaned) URL slots.
 
     Medium covers skip NULL or empty raw identifiers.
@@ -110,24 +94,26 @@ def cover_candidates(isbn: Column, upc: Column) -> list[tuple[str, list[Column]]
         return F.when(F.length(c) > 0, c)
 
     return [
-        ("small_cover", [small_cover_url("isbn", isbn), small_cover_url("upc", upc)]),
+        ("small_cover", [addresses.url("small_isbn", isbn), addresses.url("small_upc", upc)]),
         (
             "medium_cover",
             [
-                medium_cover_url("isbn", clean_identifier(nonempty(isbn))),
-                medium_cover_url("upc", clean_identifier(nonempty(upc))),
+                addresses.url("medium_isbn", clean_identifier(nonempty(isbn))),
+                addresses.url("medium_upc", clean_identifier(nonempty(upc))),
             ],
         ),
     ]
 
 
-def cover_links(idents: DataFrame, responses: DataFrame) -> DataFrame:
+def cover_links(
+    idents: DataFrame, answers: DataFrame, addresses: ProviderAddresses = ProviderAddresses()
+) -> DataFrame:
     """``isbn, upc, small_cover, medium_cover`` per distinct identifier pair."""
     pairs = idents.select("isbn", "upc").filter(
         F.col("isbn").isNotNull() | F.col("upc").isNotNull()
     ).distinct()
     return first_passing(
-        pairs, ["isbn", "upc"], cover_candidates(F.col("isbn"), F.col("upc")), passing_covers(responses)
+        pairs, ["isbn", "upc"], cover_candidates(F.col("isbn"), F.col("upc"), addresses), passing_covers(answers)
     )
 
 
@@ -160,19 +146,25 @@ def _parse_summaries(bodies: pd.Series) -> pd.Series:
 
 
 def summary_extracts(responses: DataFrame) -> DataFrame:
-    """``url, summary`` for every cached summary document (untrimmed).
+    """``url, summary`` for every cached summary document (untrimmed), told by its address."""
+    return read_summaries(responses.filter(F.col("url").contains("summary.xml")))
+
+
+def read_summaries(documents: DataFrame) -> DataFrame:
+    """``url, summary`` of cached answers that are all summary documents.
 
     Answers other than status 200 give ``''``. Runs one vectorized Python
     function per batch of documents; each document is parsed once.
     """
-    docs = responses.filter(F.col("url").contains("summary.xml"))
-    return docs.select(
+    return documents.select(
         "url",
         _parse_summaries(F.when(F.col("status_code") == 200, F.col("body"))).alias("summary"),
     )
 
 
-def resolved_summaries(pairs: DataFrame, responses: DataFrame) -> DataFrame:
+def resolved_summaries(
+    pairs: DataFrame, responses: DataFrame, addresses: ProviderAddresses = ProviderAddresses()
+) -> DataFrame:
     """Provider summary per distinct ``(isbn, upc)`` pair, ISBN first.
 
     Each document's text is trimmed with a read-more link to its HTML page; a
@@ -180,8 +172,7 @@ def resolved_summaries(pairs: DataFrame, responses: DataFrame) -> DataFrame:
     when the ISBN one gives nothing and the UPC is known.
     """
     p = pairs.select("isbn", "upc").distinct()
-    u_isbn = F.when(F.col("isbn").isNotNull(), summary_url("isbn", F.col("isbn")))
-    u_upc = F.when(F.col("upc").isNotNull(), summary_url("upc", F.col("upc")))
+    u_isbn, u_upc = addresses.url("summary_isbn", F.col("isbn")), addresses.url("summary_upc", F.col("upc"))
     long = p.select(
         "isbn",
         "upc",
@@ -196,11 +187,11 @@ def resolved_summaries(pairs: DataFrame, responses: DataFrame) -> DataFrame:
     ).select("isbn", "upc", "c.prio", "c.url")
     # Parse only the documents these pairs need, not the whole cache.
     needed = responses.join(long.select("url").distinct(), "url", "left_semi")
-    texts = long.join(summary_extracts(needed), "url", "left").select(
+    texts = long.join(read_summaries(needed), "url", "left").select(
         "isbn",
         "upc",
         "prio",
-        trim_summary(F.coalesce(F.col("summary"), F.lit("")), summary_page(F.col("url"))).alias("text"),
+        trim_summary(F.coalesce(F.col("summary"), F.lit("")), addresses.summary_page(F.col("url"))).alias("text"),
     )
     best = (
         texts.filter(F.length("text") > 0)
@@ -221,19 +212,23 @@ def _pair_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def feed_items(
-    feed: DataFrame, responses: DataFrame, link_base: str = CATALOGUE_RECORD_URL
+    feed: DataFrame,
+    responses: DataFrame,
+    link_base: str = CATALOGUE_RECORD_URL,
+    addresses: ProviderAddresses = ProviderAddresses(),
+    answers: DataFrame | None = None,
 ) -> DataFrame:
     """RSS entries of the feed rows, numbered newest first within each category.
 
     The cover is the first passing small cover, else the text ``None``; the
     text is the catalogue summary trimmed with a read-more link to the title,
     else the provider summary. The feed rows drive three branches (covers,
-    summaries, entries), so they are materialized once.
+    summaries, entries), so they are materialized once. ``answers`` is an index of the responses for the covers.
     """
     feed = materialize(feed)
     pairs = feed.select("isbn", "upc").distinct()
-    covers = cover_links(pairs, responses).select("isbn", "upc", "small_cover")
-    summaries = resolved_summaries(pairs, responses).withColumnRenamed("summary", "provider_summary")
+    covers = cover_links(pairs, responses if answers is None else answers, addresses).select("isbn", "upc", "small_cover")
+    summaries = resolved_summaries(pairs, responses, addresses).withColumnRenamed("summary", "provider_summary")
     rows = _pair_join(_pair_join(feed, covers, ["small_cover"]), summaries, ["provider_summary"])
     link = catalogue_link(F.col("bib_num"), link_base)
     own = F.col("summary")
@@ -255,12 +250,15 @@ def feed_items(
 
 
 def cover_gallery(
-    feed: DataFrame, responses: DataFrame, link_base: str = CATALOGUE_RECORD_URL
+    feed: DataFrame,
+    answers: DataFrame,
+    link_base: str = CATALOGUE_RECORD_URL,
+    addresses: ProviderAddresses = ProviderAddresses(),
 ) -> DataFrame:
     """Feed rows that have a passing medium cover, for the cover carousel."""
     feed = materialize(feed)
     pairs = feed.select("isbn", "upc").distinct()
-    covers = cover_links(pairs, responses).select("isbn", "upc", "medium_cover")
+    covers = cover_links(pairs, answers, addresses).select("isbn", "upc", "medium_cover")
     rows = _pair_join(feed, covers, ["medium_cover"]).filter(F.col("medium_cover").isNotNull())
     return rows.select(
         "category",
@@ -272,7 +270,7 @@ def cover_gallery(
     )
 
 
-def enrichment_urls(feed: DataFrame, base: str = PROVIDER_BASE_URL) -> DataFrame:
+def enrichment_urls(feed: DataFrame, addresses: ProviderAddresses = ProviderAddresses()) -> DataFrame:
     """Distinct provider URLs the feed and carousel may ask for, with their kind.
 
     Summary documents are needed only for rows without a catalogue summary. A
@@ -282,24 +280,18 @@ def enrichment_urls(feed: DataFrame, base: str = PROVIDER_BASE_URL) -> DataFrame
     isbn, upc = F.col("isbn"), F.col("upc")
     no_summary = F.col("summary").isNull() | (F.col("summary") == "")
 
-    def nonempty(c: Column) -> Column:
-        return F.when(F.length(c) > 0, c)
-
-    kinds = [
-        (0, "small_cover", small_cover_url("isbn", isbn, base)),
-        (0, "small_cover", small_cover_url("upc", upc, base)),
-        (1, "medium_cover", medium_cover_url("isbn", clean_identifier(nonempty(isbn)), base)),
-        (1, "medium_cover", medium_cover_url("upc", clean_identifier(nonempty(upc)), base)),
-        (2, "summary", F.when(no_summary, summary_url("isbn", isbn, base))),
-        (2, "summary", F.when(no_summary, summary_url("upc", upc, base))),
+    urls = [
+        (p, slot, url) for p, (slot, both) in enumerate(cover_candidates(isbn, upc, addresses)) for url in both
     ]
+    for name, identifier in (("summary_isbn", isbn), ("summary_upc", upc)):
+        urls.append((2, "summary", F.when(no_summary, addresses.url(name, identifier))))
     long = feed.select(
         F.explode(
             F.array_compact(
                 F.array(
                     *[
                         F.when(u.isNotNull(), F.struct(F.lit(p).alias("p"), F.lit(k).alias("kind"), u.alias("url")))
-                        for p, k, u in kinds
+                        for p, k, u in urls
                     ]
                 )
             )
@@ -308,11 +300,11 @@ def enrichment_urls(feed: DataFrame, base: str = PROVIDER_BASE_URL) -> DataFrame
     return long.groupBy("url").agg(F.min(F.struct("p", "kind"))["kind"].alias("kind"))
 
 
-def title_cover_links(lib) -> DataFrame:
-    """Per title with an ISBN or UPC: the small and medium cover that pass.
+def title_identifiers(lib, titles: DataFrame | None = None) -> DataFrame:
+    """``record_id, isbn, upc`` of each title that has one of them.
 
-    The identifiers are those the feeds use: the greatest 020$a and 024$a of a
-    title with a primary copy link.
+    They are those the feeds use: the greatest 020$a and 024$a of a
+    title with a primary copy link. ``titles`` (a frame with ``record_id``) limits the result.
     """
     link = lib.bib_record_item_record_link
     primary = (
@@ -320,18 +312,62 @@ def title_cover_links(lib) -> DataFrame:
         .select(F.col("bib_record_id").alias("record_id"))
         .distinct()
     )
-    idents = (
-        lib.bib_record.select("record_id")
-        .join(primary, "record_id", "left_semi")
+    bibs = lib.bib_record.select("record_id")
+    if titles is not None:
+        bibs = bibs.join(titles.select("record_id"), "record_id", "left_semi")
+    return (
+        bibs.join(primary, "record_id", "left_semi")
         .join(bib_max_identifiers(lib).select("record_id", "isbn", "upc"), "record_id")
         .filter(F.col("isbn").isNotNull() | F.col("upc").isNotNull())
     )
-    covers = cover_links(idents, lib.responses)
+
+
+def title_cover_links(
+    lib,
+    addresses: ProviderAddresses = ProviderAddresses(),
+    titles: DataFrame | None = None,
+    answers: DataFrame | None = None,
+) -> DataFrame:
+    """Per title with an ISBN or UPC: the small and medium cover that pass."""
+    idents = title_identifiers(lib, titles)
+    covers = cover_links(idents, lib.responses if answers is None else answers, addresses)
     return _pair_join(idents, covers, ["small_cover", "medium_cover"]).select(
         F.col("record_id").alias("bib_record_id"), "isbn", "upc", "small_cover", "medium_cover"
     )
 
 
+def provider_coverage(lib, addresses: ProviderAddresses = ProviderAddresses()) -> DataFrame:
+    """Per material, how many titles have covers and summaries at the provider, and how many it was never asked about.
+
+    ``material_code, titles, small_covers, medium_covers, summaries, unasked``. Titles without an ISBN and UPC are left
+    out. Titles that share both identifiers are looked up once.
+    """
+    idents = materialize(title_identifiers(lib))
+    pairs = idents.select("isbn", "upc").distinct()
+    isbn, upc = F.col("isbn"), F.col("upc")
+    summary = [addresses.url("summary_isbn", isbn), addresses.url("summary_upc", upc)]
+    slots = [*cover_candidates(isbn, upc, addresses), ("summary", summary)]
+    urls = F.array(*(F.struct(F.lit(slot).alias("slot"), url.alias("url")) for slot, both in slots for url in both))
+    asked = pairs.select("isbn", "upc", F.inline(urls)).filter("url is not null")
+    asked = materialize(asked.join(lib.responses.select("url").distinct(), "url"))
+    covers = passing_covers(lib.responses).distinct()
+    documents = lib.responses.join(asked.filter("slot = 'summary'").select("url").distinct(), "url", "left_semi")
+    texts = read_summaries(documents).filter("summary != ''").select("url").distinct()
+    good = asked.filter("slot != 'summary'").join(covers, "url", "left_semi").unionByName(
+        asked.filter("slot = 'summary'").join(texts, "url", "left_semi")
+    )
+    names = {"small_covers": "small_cover", "medium_covers": "medium_cover", "summaries": "summary"}
+    found = good.groupBy("isbn", "upc").agg(*(F.bool_or(F.col("slot") == slot).alias(name) for name, slot in names.items()))
+    known = asked.select("isbn", "upc", F.lit(True).alias("asked")).distinct()
+    rows = _pair_join(_pair_join(idents, known, ["asked"]), found, list(names))
+    material = lib.bib_record_property.select(F.col("bib_record_id").alias("record_id"), "material_code")
+    return rows.join(material, "record_id", "left").groupBy("material_code").agg(
+        F.count("*").alias("titles"),
+        *(F.count_if(F.col(name)).alias(name) for name in names),
+        F.count_if(F.col("asked").isNull()).alias("unasked"),
+    )
+
+
 def trimmed_summaries(lib, link_base: str = CATALOGUE_RECORD_URL) -> DataFrame:
     """Every catalogue summary (520$a) trimmed with a read-more link to its title."""
     sf = lib.subfield

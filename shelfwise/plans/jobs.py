@@ -20,8 +20,9 @@ from shelfwise.functions.config import (
     SNAPSHOT_DAY,
 )
 from shelfwise.functions.dates import file_stamp
+from shelfwise.functions.provider import ProviderAddresses
 from shelfwise.functions.text import money_text, render_line
-from shelfwise.operators import discovery, enrichment, exports, notices, usage
+from shelfwise.operators import discovery, enrichment, exports, notices, returns, usage
 from shelfwise.operators import holds as holds_ops
 from shelfwise.operators.categories import (
     DEFAULT_CATEGORIES,
@@ -210,6 +211,12 @@ _FEED_TABLES = (
 )
 
 
+def _provider_answers(lib, fetched: str | None) -> tuple[DataFrame, DataFrame | None]:
+    """The provider's responses, with those in the folder ``fetched``, and their index, which is kept beside it."""
+    responses = responses_src.with_fetched(lib.responses, fetched)
+    return responses, responses_src.answer_index(responses, f"{fetched.rstrip('/')}_index") if fetched else None
+
+
 def rss_documents(
     spark: SparkSession,
     items: DataFrame,
@@ -254,14 +261,17 @@ def new_title_rss_feeds(
     built_at: datetime | None = None,
     years=NEW_TITLE_YEARS,
     fetched: str | None = None,
+    addresses: ProviderAddresses = ProviderAddresses(),
 ) -> DataFrame:
     """Write one RSS document per feed category; returns the feed entries.
 
-    ``fetched`` is the folder where :func:`fetch_responses` keeps its answers.
+    ``fetched`` is the folder where :func:`fetch_responses` keeps its answers. An index beside it spares later
+    runs the image bodies.
     """
     lib = load_library(spark, source, _FEED_TABLES)
-    responses = responses_src.with_fetched(lib.responses, fetched)
-    items = materialize(enrichment.feed_items(discovery.new_title_feed(lib, as_of, years=years), responses))
+    responses, answers = _provider_answers(lib, fetched)
+    feed = discovery.new_title_feed(lib, as_of, years=years)
+    items = materialize(enrichment.feed_items(feed, responses, addresses=addresses, answers=answers))
     docs = rss_documents(spark, items, built_at or datetime.now(timezone.utc))
     lines = docs.select(
         F.concat(F.col("category"), F.lit(".xml")).alias("file"), F.lit(1).alias("line"), F.col("xml").alias("text")
@@ -271,23 +281,31 @@ def new_title_rss_feeds(
 
 
 def rss_feed_documents(
-    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS, fetched: str | None = None
+    spark: SparkSession,
+    source: str,
+    as_of: date = SNAPSHOT_DAY,
+    years=NEW_TITLE_YEARS,
+    fetched: str | None = None,
+    addresses: ProviderAddresses = ProviderAddresses(),
 ) -> DataFrame:
     """``category, xml`` RSS documents of every feed category (not written)."""
     lib = load_library(spark, source, _FEED_TABLES)
-    responses = responses_src.with_fetched(lib.responses, fetched)
-    items = enrichment.feed_items(discovery.new_title_feed(lib, as_of, years=years), responses)
+    responses, answers = _provider_answers(lib, fetched)
+    feed = discovery.new_title_feed(lib, as_of, years=years)
+    items = enrichment.feed_items(feed, responses, addresses=addresses, answers=answers)
     return rss_documents(spark, items, datetime.now(timezone.utc))
 
 
-def gallery_documents(spark: SparkSession, gallery: DataFrame, categories=DEFAULT_CATEGORIES) -> DataFrame:
-    """``category, json``: the carousel's JSON array per feed category (``[]`` if empty)."""
+def gallery_documents(
+    spark: SparkSession, gallery: DataFrame, categories=DEFAULT_CATEGORIES, newest: str = "cataloging_date_gmt"
+) -> DataFrame:
+    """``category, json``: a JSON array of covers per feed category (``[]`` if empty), the latest ``newest`` first."""
     grouped = gallery.groupBy("category").agg(
         F.array_sort(
             F.collect_list(
                 F.struct(
-                    F.col("cataloging_date_gmt").isNotNull().alias("_dated"),
-                    F.col("cataloging_date_gmt").alias("_d"),
+                    F.col(newest).isNotNull().alias("_dated"),
+                    F.col(newest).alias("_d"),
                     F.struct("title", "img_link", "link").alias("o"),
                 )
             ),
@@ -311,19 +329,40 @@ def cover_gallery_files(
     as_of: date = SNAPSHOT_DAY,
     years=NEW_TITLE_YEARS,
     fetched: str | None = None,
+    addresses: ProviderAddresses = ProviderAddresses(),
 ) -> DataFrame:
     """Write one JSON array per feed category for the cover carousel."""
     lib = load_library(spark, source, _FEED_TABLES)
-    responses = responses_src.with_fetched(lib.responses, fetched)
-    gallery = enrichment.cover_gallery(discovery.new_title_feed(lib, as_of, years=years), responses)
+    responses, answers = _provider_answers(lib, fetched)
+    feed = discovery.new_title_feed(lib, as_of, years=years)
+    gallery = enrichment.cover_gallery(feed, responses if answers is None else answers, addresses=addresses)
     docs = materialize(gallery_documents(spark, gallery))
-    lines = docs.select(
-        F.concat(F.col("category"), F.lit(".json")).alias("file"), F.lit(1).alias("line"), F.col("json").alias("text")
-    )
-    write_named_files(lines, _out(spark, out, "gallery"))
+    _write_gallery(docs, _out(spark, out, "gallery"))
     return docs
 
 
+def _write_gallery(docs: DataFrame, path: str) -> None:
+    file = F.concat(F.col("category"), F.lit(".json")).alias("file")
+    write_named_files(docs.select(file, F.lit(1).alias("line"), F.col("json").alias("text")), path)
+
+
+def recently_returned_gallery(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    as_of: date = SNAPSHOT_DAY,
+    days: int = 7,
+    fetched: str | None = None,
+    addresses: ProviderAddresses = ProviderAddresses(),
+) -> DataFrame:
+    """Write one JSON array of returned, free titles with covers per feed category; returns the titles."""
+    lib = load_library(spark, source, (*_FEED_TABLES, "loan_history", "checkout"))
+    _, answers = _provider_answers(lib, fetched)
+    rows = materialize(returns.recently_returned_gallery(lib, as_of, days, addresses, answers))
+    _write_gallery(gallery_documents(spark, rows, newest="returned_gmt"), _out(spark, out, "returned-gallery"))
+    return rows
+
+
 def library_load_validation(spark: SparkSession, source: str) -> DataFrame:
     """Load all tables with declared schemas, register them as views, and profile them.
 
@@ -422,6 +461,7 @@ def fetch_responses(
     as_of: date = SNAPSHOT_DAY,
     fetcher=None,
     years=NEW_TITLE_YEARS,
+    addresses: ProviderAddresses = ProviderAddresses(),
 ) -> DataFrame:
     """Fetch the provider URLs the feeds need and the cache lacks, once each.
 
@@ -431,7 +471,7 @@ def fetch_responses(
     unanswered). Without a fetcher nothing is requested (no provider configured).
     """
     lib = load_library(spark, source, _FEED_TABLES)
-    urls = enrichment.enrichment_urls(discovery.new_title_feed(lib, as_of, years=years))
+    urls = enrichment.enrichment_urls(discovery.new_title_feed(lib, as_of, years=years), addresses)
     base = _out(spark, out, "responses")
     known = responses_src.with_fetched(lib.responses, f"{base}/responses")
     attempts = responses_src.fetch_responses(urls, known, fetcher or responses_src.offline_fetcher)

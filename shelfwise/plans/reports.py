@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions.config import FIRST_CURSOR, NEW_TITLE_YEARS, SNAPSHOT_DAY
+from shelfwise.functions.provider import ProviderAddresses
 from shelfwise.operators import (
     categories,
     collection,
@@ -387,27 +388,39 @@ def _feed_and_responses(spark: SparkSession, source: str, as_of: date, years=NEW
 
 
 def feed_items(
-    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS
+    spark: SparkSession,
+    source: str,
+    as_of: date = SNAPSHOT_DAY,
+    years=NEW_TITLE_YEARS,
+    addresses: ProviderAddresses = ProviderAddresses(),
 ) -> DataFrame:
     """RSS entries of every feed category."""
     _, feed, responses = _feed_and_responses(spark, source, as_of, years)
-    return enrichment.feed_items(feed, responses)
+    return enrichment.feed_items(feed, responses, addresses=addresses)
 
 
 def cover_gallery(
-    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS
+    spark: SparkSession,
+    source: str,
+    as_of: date = SNAPSHOT_DAY,
+    years=NEW_TITLE_YEARS,
+    addresses: ProviderAddresses = ProviderAddresses(),
 ) -> DataFrame:
     """Feed rows with a real medium cover, for the carousel."""
     _, feed, responses = _feed_and_responses(spark, source, as_of, years)
-    return enrichment.cover_gallery(feed, responses).drop("cataloging_date_gmt")
+    return enrichment.cover_gallery(feed, responses, addresses=addresses).drop("cataloging_date_gmt")
 
 
 def enrichment_urls(
-    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS
+    spark: SparkSession,
+    source: str,
+    as_of: date = SNAPSHOT_DAY,
+    years=NEW_TITLE_YEARS,
+    addresses: ProviderAddresses = ProviderAddresses(),
 ) -> DataFrame:
     """Distinct provider URLs the feeds and carousel may ask for."""
     lib = load_library(spark, source, _CATALOGUE_TABLES)
-    return enrichment.enrichment_urls(discovery.new_title_feed(lib, as_of, years=years))
+    return enrichment.enrichment_urls(discovery.new_title_feed(lib, as_of, years=years), addresses)
 
 
 def summary_extracts(spark: SparkSession, source: str) -> DataFrame:
@@ -416,19 +429,33 @@ def summary_extracts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def resolved_summaries(
-    spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, years=NEW_TITLE_YEARS
+    spark: SparkSession,
+    source: str,
+    as_of: date = SNAPSHOT_DAY,
+    years=NEW_TITLE_YEARS,
+    addresses: ProviderAddresses = ProviderAddresses(),
 ) -> DataFrame:
     """Provider summary per ISBN and UPC pair of the feed."""
     _, feed, responses = _feed_and_responses(spark, source, as_of, years)
-    return enrichment.resolved_summaries(feed, responses)
+    return enrichment.resolved_summaries(feed, responses, addresses)
 
 
-def cover_links(spark: SparkSession, source: str) -> DataFrame:
+def cover_links(
+    spark: SparkSession, source: str, addresses: ProviderAddresses = ProviderAddresses()
+) -> DataFrame:
     """Small and medium cover per title with an ISBN or UPC."""
     lib = load_library(
         spark, source, ("bib_record", "bib_record_item_record_link", "subfield", "responses")
     )
-    return enrichment.title_cover_links(lib)
+    return enrichment.title_cover_links(lib, addresses)
+
+
+def provider_coverage(
+    spark: SparkSession, source: str, addresses: ProviderAddresses = ProviderAddresses()
+) -> DataFrame:
+    """Titles with covers and summaries at the content provider, per material."""
+    names = ("bib_record", "bib_record_property", "bib_record_item_record_link", "subfield", "responses")
+    return enrichment.provider_coverage(load_library(spark, source, names), addresses)
 
 
 def trimmed_summaries(spark: SparkSession, source: str) -> DataFrame:

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import materialize, path_exists
+
 Answer = tuple[int, str | None, bytes] | None
 Fetcher = Callable[[str], Answer]
 
@@ -102,13 +104,30 @@ def answered(attempts: DataFrame) -> DataFrame:
     )
 
 
+def answer_index(responses: DataFrame, path: str) -> DataFrame:
+    """``url, status_code, body_bytes`` of every answer, kept at ``path`` so that image bodies are read once.
+
+    Each call adds the answers that the index lacks, told by their URLs. Only for those are bodies read. An answer is
+    final, so the index never has to change one.
+    """
+    spark = responses.sparkSession
+    schema = "url string, status_code int, body_bytes int"
+    missing = responses.select("url")
+    if path_exists(spark, path):
+        missing = missing.join(spark.read.schema(schema).parquet(path), "url", "left_anti")
+    missing = materialize(missing.distinct())
+    if not missing.isEmpty() or not path_exists(spark, path):
+        added = responses.join(missing, "url", "left_semi")
+        added.select("url", "status_code", F.octet_length("body").alias("body_bytes")).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def with_fetched(responses: DataFrame, path: str | None) -> DataFrame:
     """The exported responses and those that earlier fetches appended at ``path``."""
     if path is None:
         return responses
     spark = responses.sparkSession
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+    if not path_exists(spark, path):
         return responses
     return responses.unionByName(spark.read.schema(responses.schema).parquet(path))
 
