@@ -75,7 +75,9 @@ def shelf_turnover(
         .withColumn("ended", F.expr("if(ended < made, made, ended)"))
     )
     counted = loans.join(shelved, "item_record_id").groupBy("location_code", "material_code", "made", "ended").count()
-    start, end = F.greatest("made", first), F.least("ended", last)  # least() skips the NULL of loans still out
+    # A loan without a start was made in no month; least() skips the NULL of loans still out.
+    counted = counted.filter("made is not null")
+    start, end = F.greatest("made", first), F.least("ended", last)
     spread = counted.filter(start <= end).withColumn("month", F.explode(F.sequence(start, end, F.expr("interval 1 month"))))
     per_month = spread.groupBy("month", "location_code", "material_code").agg(
         F.sum(F.when(F.col("month") == F.col("made"), F.col("count"))).alias("_loans"),

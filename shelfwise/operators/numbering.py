@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from shelfwise.session import materialize
 
 
-def numbered(rows: DataFrame, group: str, order: list[Column], name: str, first: int = 1) -> DataFrame:
+def numbered(
+    rows: DataFrame, group: str, order: list[Column], name: str, first: int = 1, few_groups: bool = True
+) -> DataFrame:
     """Add the int column ``name``: the place of each row in its group, counted from ``first``.
 
     ``order`` may hold sort expressions. Rows that are equal in it come in any order, but in one task. ``group``
-    is a column without nulls and with few values, such as a file name.
+    is a column without nulls. With ``few_groups`` it has so few values, such as file names, that one row per
+    group and task fits into memory; otherwise the rows are joined with their counts by a shuffle.
     """
     sorted_rows = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
     # The number of the task is in the upper bits, the row's place in it in the lower 33.
@@ -26,6 +29,5 @@ def numbered(rows: DataFrame, group: str, order: list[Column], name: str, first:
     ranges = placed.groupBy(group, "_range").agg(F.min("_place").alias("_start"), F.count("*").alias("_rows"))
     before = F.sum("_rows").over(Window.partitionBy(group).orderBy("_range")) - F.col("_rows")
     ranges = ranges.select(group, "_range", (before - F.col("_start") + first).alias("_shift"))
-    # One row per group and task, so it always fits into memory.
-    found = placed.join(F.broadcast(ranges), [group, "_range"])
+    found = placed.join(F.broadcast(ranges) if few_groups else ranges, [group, "_range"])
     return found.select(*rows.columns, (F.col("_place") + F.col("_shift")).cast("int").alias(name))

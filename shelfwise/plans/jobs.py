@@ -8,6 +8,7 @@ its files and returns the rows it wrote as a DataFrame.
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -368,27 +369,27 @@ def library_load_validation(spark: SparkSession, source: str) -> DataFrame:
 
     Per table: rows, exact repeats (rows minus distinct rows, NULLs equal) and
     rows whose first column is NULL. A missing or mistyped column fails the load.
+    Rows are counted by a digest. Only those whose digest repeats are compared as a whole, so
+    long contents such as images are not shuffled.
     """
     lib = load_library(spark, source)
     register_views(lib)
     parts = []
     for name in TABLE_NAMES:
         df = lib.raw[name]
-        first = df.columns[0]
-        # Exact repeats: group on every column (NULLs group together) and count extras.
-        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        stats = counted.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"),
-            F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_n"))), F.lit(0))
-            .cast("bigint")
-            .alias("null_key_rows"),
-        )
-        parts.append(stats.select(F.lit(name).alias("table_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        digest = F.xxhash64(*df.columns)
+        digests = df.select(digest.alias("_digest"), F.col(df.columns[0]).isNull().alias("_no_key")).groupBy("_digest")
+        digests = digests.agg(F.count("*").alias("_n"), F.count_if("_no_key").alias("_no_key"))
+        parts.append(digests.select(F.lit(name).alias("table_name"), "_n", F.lit(0).alias("_more"), "_no_key"))
+        alike = df.withColumn("_digest", digest).join(digests.filter("_n > 1"), "_digest", "left_semi")
+        # NULLs are grouped together.
+        rows = alike.groupBy(*df.columns).agg((F.count("*") - 1).alias("_more"))
+        parts.append(rows.select(F.lit(name).alias("table_name"), F.lit(0).alias("_n"), "_more", F.lit(0).alias("_no_key")))
+        # A table without rows has a result too.
+        parts.append(spark.range(1).select(F.lit(name).alias("table_name"), *(F.lit(0).alias(c) for c in ("_n", "_more", "_no_key"))))
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
+        F.sum("_n").alias("row_count"), F.sum("_more").alias("repeated_rows"), F.sum("_no_key").alias("null_key_rows")
+    )
 
 
 # Hold confirmations ------------------------------------------------------------
@@ -462,6 +463,7 @@ def fetch_responses(
     fetcher=None,
     years=NEW_TITLE_YEARS,
     addresses: ProviderAddresses = ProviderAddresses(),
+    part_urls: int = 10_000,
 ) -> DataFrame:
     """Fetch the provider URLs the feeds need and the cache lacks, once each.
 
@@ -469,14 +471,14 @@ def fetch_responses(
     ``out`` do not ask for them again, and the feed jobs read them when given that
     folder as ``fetched``. Returns one attempt row per URL (``status_code`` NULL when
     unanswered). Without a fetcher nothing is requested (no provider configured).
+
+    The URLs are asked in parts of about ``part_urls``, and the answers of a part are kept before the next one
+    starts. A run that fails loses one part at most; the next run asks for the rest.
     """
     lib = load_library(spark, source, _FEED_TABLES)
     urls = enrichment.enrichment_urls(discovery.new_title_feed(lib, as_of, years=years), addresses)
     base = _out(spark, out, "responses")
     known = responses_src.with_fetched(lib.responses, f"{base}/responses")
-    attempts = responses_src.fetch_responses(urls, known, fetcher or responses_src.offline_fetcher)
-    # The attempt log is written first, so the fetch runs exactly once even
-    # though both the cache append and the caller read its rows.
-    logged = materialize(attempts)
-    responses_src.append_responses(logged, f"{base}/responses")
-    return logged
+    return responses_src.fetch_in_parts(
+        urls, known, fetcher or responses_src.offline_fetcher, f"{base}/responses", part_urls
+    )

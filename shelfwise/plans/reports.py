@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.functions.config import FIRST_CURSOR, NEW_TITLE_YEARS, SNAPSHOT_DAY
 from shelfwise.functions.provider import ProviderAddresses
 from shelfwise.operators import (
+    borrowing,
     categories,
     collection,
     discovery,
@@ -519,3 +520,23 @@ def weeding_list(spark: SparkSession, source: str, as_of: date = SNAPSHOT_DAY, i
     names = ("item_record", "loan_history", "checkout", "record_metadata", "subfield")
     lib = load_library(spark, source, (*names, "bib_record_item_record_link", "bib_record_property"))
     return collection.weeding_list(lib, as_of, idle_days)
+
+
+def reading_suggestions(spark: SparkSession, source: str, k: int = 10, min_shared: int = 2) -> DataFrame:
+    """Titles that the borrowers of each title most distinctively borrowed too."""
+    lib = load_library(spark, source, ("loan_history", "checkout", "bib_record_item_record_link"))
+    return borrowing.reading_suggestions(lib, k, min_shared)
+
+
+def hold_queue_positions(spark: SparkSession, source: str) -> DataFrame:
+    """Every waiting request's place in its title's queue and its expected wait."""
+    names = ("holds", "record_metadata", "bib_record_item_record_link", "item_record", "loan_history")
+    return borrowing.hold_queue_positions(load_library(spark, source, names))
+
+
+def annual_usage_report(
+    spark: SparkSession, source: str, first: date = date(2013, 7, 1), last: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Loans, borrowers and titles of a year with all subtotals, for the library statistics."""
+    names = ("loan_history", "checkout", "patron_record", "bib_record_item_record_link", "bib_record_property")
+    return borrowing.annual_usage_report(load_library(spark, source, names), first, last)

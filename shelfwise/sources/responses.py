@@ -19,6 +19,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -104,6 +105,22 @@ def answered(attempts: DataFrame) -> DataFrame:
     )
 
 
+def fetch_in_parts(urls: DataFrame, responses: DataFrame, fetcher: Fetcher, path: str, part_urls: int) -> DataFrame:
+    """Fetch every pending URL once, appending the answers to ``path`` part by part; returns all attempts.
+
+    A part has about ``part_urls`` URLs. Its attempts are written as they come, so a lost executor
+    repeats only the URLs of the tasks that it was running.
+    """
+    pending = materialize(pending_urls(urls.select("url", "kind").dropDuplicates(["url"]), responses))
+    parts = max(1, -(-pending.count() // part_urls))
+    part = F.pmod(F.xxhash64("url"), F.lit(parts))
+    attempts = []
+    for number in range(parts):
+        attempts.append(materialize(fetch_responses(pending.filter(part == number), responses.limit(0), fetcher)))
+        append_responses(attempts[-1], path)
+    return reduce(DataFrame.unionByName, attempts)
+
+
 def answer_index(responses: DataFrame, path: str) -> DataFrame:
     """``url, status_code, body_bytes`` of every answer, kept at ``path`` so that image bodies are read once.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.provider import ProviderAddresses
 from shelfwise.operators import enrichment
 from shelfwise.plans import jobs, reports
-from shelfwise.sources.responses import answer_index
+from shelfwise.sources.responses import answer_index, fetch_in_parts, with_fetched
 
 #: Made-up addresses with the identifier inside the path.
 OTHER = ProviderAddresses(
@@ -97,3 +97,36 @@ def test_the_index_reads_each_body_once(spark, folder, tmp_path):
     assert sorted(covers.collect()) == sorted(enrichment.passing_covers(responses).collect())
     pairs = spark.createDataFrame([("111", None)], "isbn string, upc string")
     assert "responses.parquet" not in enrichment.cover_links(pairs, index, OTHER)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fetching_goes_on_after_the_parts_that_were_kept(spark, data_dir, tmp_path):
+    asked, fixed, out = tmp_path / "asked", tmp_path / "fixed", str(tmp_path / "out")
+    asked.mkdir()
+
+    def stub(url: str):
+        # Made-up answers; one address makes the run fail until the file `fixed` exists.
+        if "mc.gif" in url and not fixed.exists():
+            raise RuntimeError("no connection")
+        with open(asked / str(abs(hash(url))), "a") as file:
+            file.write("x")
+        return 404, None, b""
+
+    urls = spark.createDataFrame([(f"https://p.example/{i}/sc.gif", "small_cover") for i in range(60)], "url string, kind string")
+    bad = spark.createDataFrame([("https://p.example/mc.gif", "medium_cover")], "url string, kind string")
+    known = spark.read.parquet(str(data_dir / "sf0.001" / "responses.parquet"))
+    parts = 61 // 4 + 1
+    last = bad.filter(F.pmod(F.xxhash64("url"), F.lit(parts)) > 0)
+    assert last.count() == 1, "the failing address must not be in the first part"
+    with pytest.raises(Exception, match="no connection"):
+        fetch_in_parts(urls.unionByName(bad), known, stub, out, 4)
+    kept = {r.url for r in spark.read.parquet(out).collect()}
+    assert kept
+    fixed.touch()
+    attempts = fetch_in_parts(urls.unionByName(bad), with_fetched(known, out), stub, out, 4).collect()
+    assert {r.url for r in attempts}.isdisjoint(kept) and len(attempts) + len(kept) == 61
+    assert spark.read.parquet(out).count() == 61
+
+
+def test_validation_counts_tables_without_rows(spark, folder):
+    found = {r.table_name: r[1:] for r in jobs.library_load_validation(spark, folder).collect()}
+    assert len(found) == 12 and found["responses"] == (6, 0, 0) and found["holds"] == (0, 0, 0)
