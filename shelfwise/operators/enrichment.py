@@ -229,23 +229,22 @@ def feed_items(
     pairs = feed.select("isbn", "upc").distinct()
     covers = cover_links(pairs, responses if answers is None else answers, addresses).select("isbn", "upc", "small_cover")
     summaries = resolved_summaries(pairs, responses, addresses).withColumnRenamed("summary", "provider_summary")
-    rows = _pair_join(_pair_join(feed, covers, ["small_cover"]), summaries, ["provider_summary"])
+    # Numbered before the joins, so that the sort moves only the feed rows.
+    newest_first = [F.col("cataloging_date_gmt").desc_nulls_first(), F.col("bib_num").desc(), F.col("summary")]
+    entries = numbered(feed, "category", newest_first, "position")
+    rows = _pair_join(_pair_join(entries, covers, ["small_cover"]), summaries, ["provider_summary"])
     link = catalogue_link(F.col("bib_num"), link_base)
     own = F.col("summary")
     text = F.when(
         own.isNotNull() & (F.length(own) > 0), trim_summary(own, link)
     ).otherwise(F.coalesce(F.col("provider_summary"), F.lit("")))
-    entries = rows.select(
+    return rows.select(
         "category",
+        "position",
         "bib_num",
         display_title(F.col("title"), F.col("author"), null_title="None").alias("title"),
         link.alias("link"),
         description_html(F.coalesce(F.col("small_cover"), F.lit("None")), text).alias("description"),
-        "cataloging_date_gmt",
-    )
-    newest_first = [F.col("cataloging_date_gmt").desc_nulls_first(), F.col("bib_num").desc(), F.col("description")]
-    return numbered(entries, "category", newest_first, "position").select(
-        "category", "position", "bib_num", "title", "link", "description"
     )
 
 

@@ -22,6 +22,7 @@ def numbered(
     is a column without nulls. With ``few_groups`` it has so few values, such as file names, that one row per
     group and task fits into memory; otherwise the rows are joined with their counts by a shuffle.
     """
+    # Finding the ranges reads the rows once more, so costly ones are better written first.
     sorted_rows = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
     # The number of the task is in the upper bits, the row's place in it in the lower 33.
     placed = materialize(sorted_rows.withColumn("_place", F.monotonically_increasing_id()))
