@@ -25,6 +25,7 @@ from shelfwise.operators import (
     records,
     usage,
 )
+from shelfwise.operators import record_problems as problems
 from shelfwise.sources.library import load_library
 
 
@@ -540,3 +541,10 @@ def annual_usage_report(
     """Loans, borrowers and titles of a year with all subtotals, for the library statistics."""
     names = ("loan_history", "checkout", "patron_record", "bib_record_item_record_link", "bib_record_property")
     return borrowing.annual_usage_report(load_library(spark, source, names), first, last)
+
+
+def record_problems(spark: SparkSession, source: str, barcode_length: int = 10) -> DataFrame:
+    """Records that notices, exports and lists leave out or get wrong, each with the reason."""
+    names = ("item_record", "bib_record", "patron_record", "checkout", "holds", "record_metadata")
+    lib = load_library(spark, source, (*names, "bib_record_item_record_link", "varfield", "subfield"))
+    return problems.record_problems(lib, barcode_length)
