@@ -22,13 +22,6 @@ def day_bounds(day: date) -> tuple[datetime, datetime]:
     return start, start + timedelta(days=1)
 
 
-def on_day(ts: Column | str, day: date) -> Column:
-    """Same UTC calendar day, as a range test the scan can use."""
-    start, end = day_bounds(day)
-    c = _c(ts)
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
-
-
 def days_between(later: Column | str | date, earlier: Column | str | date) -> Column:
     """Whole calendar days from ``earlier`` to ``later`` (dates of each side)."""
     def as_date(v):
@@ -48,11 +41,6 @@ def within_days(ts: Column | str, as_of: date, n: int | Column) -> Column:
     return age_days(ts, as_of) < n
 
 
-def due_offset_in(ts: Column | str, as_of: date, offsets: list[int]) -> Column:
-    """``as_of`` minus the due day is one of ``offsets``."""
-    return age_days(ts, as_of).isin(list(offsets))
-
-
 def format_day(ts: Column | str) -> Column:
     """``MM-DD-YYYY``."""
     return F.date_format(_c(ts), "MM-dd-yyyy")

@@ -30,11 +30,6 @@ def catalogue_link(record_num: Column | str, base: str = CATALOGUE_RECORD_URL) -
     return F.concat(F.lit(base), _c(record_num).cast("string"))
 
 
-def first_of(*cols: Column | str) -> Column:
-    """First non-NULL value; an empty string does not fall back."""
-    return F.coalesce(*[_c(c) for c in cols])
-
-
 def notice_title(title: Column | str) -> Column:
     """Remove trailing ``/`` characters only: ``'Dune /'`` keeps its space."""
     return F.rtrim(_c(title), F.lit("/"))

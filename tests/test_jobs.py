@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from library_rows import bib_id, item_id, meta, patron_id, utc
 from pyspark.sql import functions as F
 
 from shelfwise.operators import holds
@@ -46,8 +47,6 @@ def test_notice_files(spark, data_dir, tmp_path):
 
 
 def test_quoted_csv_round_trip(spark, tables, tmp_path):
-    from library_rows import bib_id, item_id, meta, patron_id, utc
-
     # A made-up title with a quote, a tab and a pipe, to check the writer escapes them.
     tables(
         record_metadata=[meta("p", 1), meta("i", 1), meta("b", 1)],
@@ -250,3 +249,14 @@ def test_fetch_asks_each_missing_url_once_and_appends_answers(spark, data_dir, t
     appended = spark.read.parquet(str(tmp_path / "out" / "responses")).collect()
     assert sorted(r.url for r in appended) == sorted(u for u in urls if "sc.gif" in u)
     assert all(r.status_code == 200 and len(r.body) == 200 for r in appended)
+
+
+def test_shelf_usage_file_has_loans_and_copies_per_location(spark, tables, tmp_path):
+    shelves = {1: "afnw", 2: "afnw", 3: "jfic"}
+    tables(
+        item_record=[{"id": item_id(i), "record_id": item_id(i), "location_code": shelf} for i, shelf in shelves.items()],
+        checkout=[{"id": i, "patron_record_id": 1, "item_record_id": item_id(i), "checkout_gmt": utc(2014, 6, 1)} for i in (1, 3)],
+    )
+    jobs.location_utilization(spark, str(tmp_path), str(tmp_path / "out"))
+    (part,) = (tmp_path / "out").glob("file=percent_out.csv/part-*")
+    assert part.read_text(encoding="utf-8") == "afnw,1,afnw,2\njfic,1,jfic,1\n"
