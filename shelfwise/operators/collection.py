@@ -28,13 +28,14 @@ def copy_titles(lib: Library) -> DataFrame:
     return primary_links(lib).groupBy("item_record_id").agg(F.min("bib_record_id").alias("bib_record_id"))
 
 
-def _with_title(lib: Library, copies: DataFrame, *properties: str) -> DataFrame:
+def with_title(lib: Library, copies: DataFrame, *properties: str) -> DataFrame:
     """``copies`` with the primary title's id and properties, NULL when unknown."""
     known = lib.bib_record_property.select("bib_record_id", *properties)
     return copies.join(copy_titles(lib), "item_record_id", "left").join(known, "bib_record_id", "left")
 
 
-def _item_labels(lib: Library) -> DataFrame:
+def item_labels(lib: Library) -> DataFrame:
+    """``item_record_id, item_no, creation_date_gmt`` of every copy, with its printed number."""
     rm = lib.record_metadata
     return rm.filter(rm.record_type_code == "i").select(
         F.col("id").alias("item_record_id"),
@@ -56,7 +57,7 @@ def shelf_turnover(
     items = lib.item_record.filter("location_code is not null").select(
         F.col("id").alias("item_record_id"), "location_code"
     )
-    shelved = _with_title(lib, items, "material_code").select("item_record_id", "location_code", "material_code")
+    shelved = with_title(lib, items, "material_code").select("item_record_id", "location_code", "material_code")
 
     returned = lib.loan_history.select("id", F.lit(0).alias("open"), "item_record_id", "checkout_gmt", "returned_gmt")
     current = lib.checkout.select(
@@ -123,7 +124,7 @@ def hold_wait_times(lib: Library) -> DataFrame:
             F.datediff("ready.changed_gmt", "placed").alias("wait"),
         )
     )
-    counts = _with_title(lib, waits, "material_code").groupBy("month", "material_code", "wait").agg(F.count("*").alias("n"))
+    counts = with_title(lib, waits, "material_code").groupBy("month", "material_code", "wait").agg(F.count("*").alias("n"))
     group = Window.partitionBy("month", "material_code")
     shares = counts.withColumn("requests", F.sum("n").over(group)).withColumn(
         "covered", 100 * F.sum("n").over(group.orderBy("wait"))
@@ -155,8 +156,8 @@ def stale_hold_shelf(lib: Library, as_of: date = SNAPSHOT_DAY, pickup_days: int
     pickup = pickup.join(waiting.select("hold_id"), "hold_id", "left_semi")
     pickup = pickup.groupBy("hold_id").agg(F.min("pickup_location_code").alias("pickup_location"))
     return (
-        _with_title(lib, waiting, "best_title")
-        .join(_item_labels(lib), "item_record_id", "left")
+        with_title(lib, waiting, "best_title")
+        .join(item_labels(lib), "item_record_id", "left")
         .join(pickup, "hold_id", "left")
         .select(
             "item_record_id", "item_no", F.col("best_title").alias("title"), "pickup_location", "hold_id", "ready_gmt", "days_waiting"
@@ -208,13 +209,13 @@ def weeding_list(lib: Library, as_of: date = SNAPSHOT_DAY, idle_days: int = 180)
     returns = lib.loan_history.groupBy("item_record_id").agg(F.max("returned_gmt").alias("last_returned"))
     idle = (
         shelf.join(lib.checkout.select("item_record_id"), "item_record_id", "left_anti")
-        .join(_item_labels(lib).filter(F.to_date("creation_date_gmt") <= F.lit(idle_since)), "item_record_id")
+        .join(item_labels(lib).filter(F.to_date("creation_date_gmt") <= F.lit(idle_since)), "item_record_id")
         .join(returns, "item_record_id", "left")
         .filter(F.col("last_returned").isNull() | (F.to_date("last_returned") <= F.lit(idle_since)))
     )
     numbers = subfields(lib, "092", "a").groupBy(F.col("record_id").alias("bib_record_id"))
     return (
-        _with_title(lib, idle, "best_title")
+        with_title(lib, idle, "best_title")
         .join(numbers.agg(F.max("content").alias("call_number")), "bib_record_id", "left")
         .select("item_record_id", "item_no", "location_code", "call_number", F.col("best_title").alias("title"), "last_returned")
     )

@@ -18,10 +18,12 @@ from shelfwise.operators import (
     categories,
     collection,
     discovery,
+    duplicates,
     enrichment,
     exports,
     holds,
     notices,
+    paging,
     records,
     usage,
 )
@@ -548,3 +550,15 @@ def record_problems(spark: SparkSession, source: str, barcode_length: int = 10)
     names = ("item_record", "bib_record", "patron_record", "checkout", "holds", "record_metadata")
     lib = load_library(spark, source, (*names, "bib_record_item_record_link", "varfield", "subfield"))
     return problems.record_problems(lib, barcode_length)
+
+
+def duplicate_titles(spark: SparkSession, source: str) -> DataFrame:
+    """Titles catalogued more than once, by shared ISBN, with the record to keep."""
+    names = ("bib_record", "subfield", "bib_record_item_record_link", "item_record", "holds", "record_metadata")
+    return duplicates.duplicate_titles(load_library(spark, source, (*names, "bib_record_property")))
+
+
+def paging_list(spark: SparkSession, source: str) -> DataFrame:
+    """Copies to fetch from the shelves for waiting requests, the oldest request first."""
+    names = ("holds", "checkout", "item_record", "bib_record_item_record_link", "record_metadata")
+    return paging.paging_list(load_library(spark, source, (*names, "bib_record_property", "subfield")))
