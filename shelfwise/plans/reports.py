@@ -21,6 +21,7 @@ from shelfwise.operators import (
     duplicates,
     enrichment,
     exports,
+    forecast,
     holds,
     notices,
     paging,
@@ -562,3 +563,9 @@ def paging_list(spark: SparkSession, source: str) -> DataFrame:
     """Copies to fetch from the shelves for waiting requests, the oldest request first."""
     names = ("holds", "checkout", "item_record", "bib_record_item_record_link", "record_metadata")
     return paging.paging_list(load_library(spark, source, (*names, "bib_record_property", "subfield")))
+
+
+def loan_forecast(spark: SparkSession, source: str, month: date = SNAPSHOT_DAY.replace(day=1)) -> DataFrame:
+    """Expected loans of every title in the month that begins on ``month``."""
+    names = ("bib_record", "record_metadata", "bib_record_item_record_link", "loan_history", "checkout")
+    return forecast.loan_forecast(load_library(spark, source, names), month)
