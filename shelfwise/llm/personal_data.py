@@ -2,11 +2,11 @@
 
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers in
 their plain forms. What they leave over is read by a semi-Markov conditional random
-field: stretches of words with digits or an at sign are cut into segments of at most
-:data:`LONGEST` words, each a whole entity or a plain word. Features describe a
+field: stretches of words with digits, an at sign or an assignment, and addresses written out in
+words, are cut into segments of at most :data:`LONGEST` words, each a whole entity or a plain word. Features describe a
 whole segment (its shape, number of digits, checksum, the word before), and
-dynamic programming picks boundaries and kinds together. It adds numbers in other
-notations and access credentials, and never removes a strict match.
+dynamic programming picks boundaries and kinds together. It adds numbers and addresses in other
+notations, bank accounts and access credentials, and never removes a strict match.
 
 The field is fitted on made-up phrases when a job is planned, in about a second, and
 broadcast. Texts are independent rows, so nothing is shuffled.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.texts import struct_array
 
 STRICT = ("email", "ip", "card", "phone")
-KINDS = (*STRICT, "secret")
+KINDS = (*STRICT, "secret", "account")
 Span = tuple[str, int, int]
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -44,6 +44,15 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+
+
+def account_checks(number: str) -> bool:
+    """Whether the two check digits of an international bank account number fit the rest."""
+    number = number.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -82,13 +91,20 @@ def strict_spans(text: str) -> list[Span]:
     return spans
 
 
-#: Most words of one entity.
-LONGEST = 4
+#: Most words of one entity; bank accounts are written in up to seven groups.
+LONGEST = 7
 FEATURES = 1 << 13
 LABELS = ("none", *KINDS)
 
+#: Names whose values are credentials even if they are plain words, and endings that written-out addresses are known by.
+CREDENTIALS = ("password", "passwd", "pwd", "secret")
+DOMAIN_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "uk", "eu")
+
 EDGE = " \t\n.,;:!?\"'<>[]{}#$%&*|"
-ANCHOR = re.compile(r"[0-9@][^\s]*")
+#: What follows the name in an address that is written out, such as ``at mail dot org`` or ``[at] mail.org``.
+WRITTEN_HOST = r"(?:\sat\s[\w-]+(?:\sdot\s\w+)+|\s?[\[(]at[\])]\s?[\w-]+(?:(?:\.|\s?[\[(]dot[\])]\s?)\w+)+)"
+ANCHOR = re.compile(rf"[0-9@=]\S*|{WRITTEN_HOST}")
+WRITTEN_ADDRESS = re.compile(rf"[\w.+-]+{WRITTEN_HOST}")
 
 
 def _shape(text: str) -> str:
@@ -118,7 +134,16 @@ def _describe(segment: str, before: str, words: int) -> list[int]:
     if 13 <= digits <= 19 and not letters:
         found.append(f"card {luhn(_digits(segment))}")
     if words == 1 and "=" in segment:
-        found.append("assigned " + segment.partition("=")[0].lower().strip(EDGE)[-12:])
+        name = segment.partition("=")[0].lower().strip(EDGE)
+        found += ["assigned " + name[-12:], f"credential {name.endswith(CREDENTIALS)} {digits > 0}"]
+    if WRITTEN_ADDRESS.fullmatch(core):
+        found.append(f"address {re.split(r'\W', core)[-1].lower() in DOMAIN_ENDINGS}")
+    if "[.]" in segment:
+        found.append(f"guarded dots {min(4, segment.count('[.]'))} {letters > 0}")
+    if segment[:1] == "0" and not letters:
+        found.append(f"zero {words} {min(digits, 12)}")
+    if 15 <= digits + letters <= 34 and ACCOUNT.fullmatch(core):
+        found.append(f"account {account_checks(core)}")
     return [crc32(f.encode()) % FEATURES for f in found]
 
 
@@ -169,17 +194,36 @@ def _phrases(count: int, seed: int = 5) -> Iterator[tuple[list[str], list[tuple[
     pick = random.Random(seed)
     digits = lambda n: "".join(pick.choice("0123456789") for _ in range(n))
     symbols = lambda n, of: "".join(pick.choice(of) for _ in range(n))
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     plain = "the of and in page version on at for from was is license number year over about under room".split()
 
-    def card() -> str:
-        body = pick.choice("3456") + digits(14)
-        number = body + next(d for d in "0123456789" if luhn(body + d))
+    def card(right: bool = True) -> str:
+        body = pick.choice("3456" if right else "123456789") + digits(14)
+        number = body + next(d for d in "0123456789" if luhn(body + d) == right)
         return number if pick.random() < 0.5 else " ".join(number[i : i + 4] for i in range(0, 16, 4))
 
+    def account() -> str:
+        country, rest = pick.choice(("DE", "FR", "ES", "IT", "NL", "GB")), digits(pick.choice((14, 16, 18, 20, 23)))
+        if country in ("GB", "NL"):
+            rest = symbols(4, capitals) + rest[4:]
+        number = next(n for n in (f"{country}{check:02}{rest}" for check in range(2, 99)) if account_checks(n))
+        return number if pick.random() < 0.4 else " ".join(number[i : i + 4] for i in range(0, len(number), 4))
+
+    def address() -> str:
+        name, host = (symbols(pick.randrange(3, 9), capitals.lower()) for _ in "nh")
+        end = pick.choice(DOMAIN_ENDINGS)
+        return pick.choice((
+            f"{name} at {host} dot {end}", f"{name} at {host} dot {end}", f"{name} [at] {host} [dot] {end}",
+            f"{name}(at){host}.{end}", f"{name} (at) {host}.{end}", f"{name}@{host}[.]{end}",
+        ))
+
     def secret() -> str:
         upper, low = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "0123456789abcdef"
         value = symbols(pick.choice((16, 24, 32, 40)), low)
         name = pick.choice(("token", "password", "secret", "api_key", "key"))
+        if pick.random() < 0.25:
+            word = symbols(pick.randrange(6, 16), capitals.lower())
+            return f"{pick.choice(CREDENTIALS)}={word}"
         return pick.choice((
             "AKIA" + symbols(16, upper), f"{name}={value}", f'{name}="{value}"', f'"{value}"', value,
         ))
@@ -188,9 +232,13 @@ def _phrases(count: int, seed: int = 5) -> Iterator[tuple[list[str], list[tuple[
         "phone": lambda: pick.choice((
             f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}",
             f"1-{digits(3)}-{digits(3)}-{digits(4)}", f"{digits(3)}.{digits(3)}.{digits(4)}",
+            f"0{digits(2)} {digits(7)}", f"0{digits(3)} {digits(6)}",
         )),
         "card": card,
         "secret": secret,
+        "account": account,
+        "email": address,
+        "ip": lambda: "[.]".join(str(pick.randrange(256)) for _ in range(4)),
     }
     others = (
         lambda: digits(pick.randrange(1, 9)), lambda: f"{digits(1)}.{digits(1)}", lambda: f"{digits(1)}.{digits(1)}.",
@@ -199,6 +247,12 @@ def _phrases(count: int, seed: int = 5) -> Iterator[tuple[list[str], list[tuple[
         lambda: f"@{pick.choice(plain)}", lambda: f"{digits(2)}%", lambda: f"${digits(3)}.{digits(2)}",
         lambda: f"x={digits(3)}", lambda: digits(pick.randrange(10, 25)), lambda: f"{digits(3)}-{digits(1)}-{digits(5)}-{digits(1)}",
         lambda: f"{digits(3)}.{digits(3)}.{digits(3)}.{digits(3)}", lambda: f"{pick.choice(plain)}@{pick.choice(plain)}",
+        lambda: f"{pick.choice(plain)} at {pick.choice(plain)} dot {pick.choice(plain)}",
+        lambda: f"{symbols(pick.randrange(1, 10), capitals.lower())}={symbols(pick.randrange(1, 12), capitals.lower())}",
+        lambda: f"{pick.choice(('class', 'name', 'key', 'id', 'type', 'value'))}={pick.choice(plain).title()}{pick.choice(',);')}",
+        lambda: card(right=False), lambda: card(right=False),
+        lambda: f"{pick.choice(plain)} at {pick.choice(plain)} dot {symbols(pick.randrange(4, 9), capitals.lower())}",
+        lambda: f"0{digits(1)} 0{digits(1)} {digits(4)}", lambda: f"0{digits(2)} {digits(3)}",
     )
     for _ in range(count):
         words, entities = [], []
@@ -208,13 +262,13 @@ def _phrases(count: int, seed: int = 5) -> Iterator[tuple[list[str], list[tuple[
                 own = makers[kind]().split(" ")
                 entities.append((len(words), len(words) + len(own), kind))
             else:
-                own = [pick.choice(others)()]
+                own = pick.choice(others)().split(" ")
             words += own
         yield [pick.choice((*plain, "token", "=", "call", "card")), *words], entities
 
 
 @lru_cache(maxsize=1)
-def fitted_field(phrases: int = 500, epochs: int = 4, rate: float = 0.5) -> SegmentField:
+def fitted_field(phrases: int = 1000, epochs: int = 4, rate: float = 0.5) -> SegmentField:
     """A field fitted by gradient steps on the likelihood of the right cuts."""
     weights = np.zeros((FEATURES, len(LABELS)))
     seen = np.full((FEATURES, len(LABELS)), 1e-2)
@@ -261,7 +315,7 @@ def further_spans(text: str, strict: list[Span], model: SegmentField) -> list[Sp
         while start > end and not text[start - 1].isspace():
             start -= 1
         end = anchor.end()
-        words.append((start, end))
+        words += ((start + word.start(), start + word.end()) for word in re.finditer(r"\S+", text[start:end]))
     found: list[Span] = []
     stretch: list[tuple[int, int]] = []
     at = 0
