@@ -9,7 +9,8 @@ what they share; peeling cells with a single digest then recovers the paragraphs
 that differ. If a table is too small for the difference, a larger one of both texts is tried.
 
 All texts of a batch are built and peeled together with numpy. Each row is
-compared with the versions beside it, so nothing is shuffled.
+compared with the versions beside it, so nothing is shuffled. Stored fingerprints can also be compared later, without
+their texts (``stored_difference``).
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.shingle_sketch import ODD, WordHashes, mixed
@@ -31,6 +32,9 @@ ROWS = 3
 #: Cells in each row of the table that is stored as the fingerprint.
 CELLS = 8
 
+#: The bits of the checks that are stored.
+STORED_CHECK = np.uint64(0xFFFFFFFF)
+
 #: Words after which a long line is cut on average.
 WORDS_PER_CUT = 8
 
@@ -41,11 +45,15 @@ def _checks(digests: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Tables:
-    """The lookup tables of several texts: arrays by text, row and cell."""
+    """The lookup tables of several texts: arrays by text, row and cell.
+
+    ``check_bits`` marks the bits of the checks that are known; stored tables have the low half.
+    """
 
     counts: np.ndarray
     digests: np.ndarray
     checks: np.ndarray
+    check_bits: np.uint64 = np.uint64(0xFFFFFFFFFFFFFFFF)
 
     @classmethod
     def build(cls, digests: np.ndarray, owner: np.ndarray, texts: int, cells: int) -> Tables:
@@ -55,6 +63,18 @@ class Tables:
         tables.add(digests, owner, np.ones(len(digests), np.int64))
         return tables
 
+    @classmethod
+    def read(cls, written: list[str]) -> Tables:
+        """Tables from what :meth:`written` made of them, all of one size."""
+        stored = np.stack([np.frombuffer(base64.b64decode(text), np.uint8) for text in written])
+        cells = stored.shape[1] // (14 * ROWS)
+        parts = np.split(stored, [2 * ROWS * cells, 10 * ROWS * cells], axis=1)
+        shaped = [
+            np.ascontiguousarray(part).view(kind).reshape(len(written), ROWS, cells).astype(wide)
+            for part, kind, wide in zip(parts, ("<i2", "<u8", "<u4"), (np.int64, np.uint64, np.uint64))
+        ]
+        return cls(*shaped, check_bits=STORED_CHECK)
+
     def add(self, digests: np.ndarray, owner: np.ndarray, times: np.ndarray) -> None:
         """Add digests to the tables of their texts, or with -1 take them out."""
         checks, cells = _checks(digests), np.uint64(self.counts.shape[2])
@@ -65,13 +85,14 @@ class Tables:
             np.bitwise_xor.at(self.checks.reshape(-1), at, checks)
 
     def minus(self, other: Tables) -> Tables:
-        return Tables(self.counts - other.counts, self.digests ^ other.digests, self.checks ^ other.checks)
+        both = self.check_bits & other.check_bits
+        return Tables(self.counts - other.counts, self.digests ^ other.digests, self.checks ^ other.checks, both)
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Recover what the tables hold: digests, their texts, their signs, and which tables came out empty."""
         digests, owners, signs = [], [], []
         while True:
-            pure = (np.abs(self.counts) == 1) & (self.checks == _checks(self.digests))
+            pure = (np.abs(self.counts) == 1) & ((self.checks ^ _checks(self.digests)) & self.check_bits == 0)
             owner, row, cell = np.nonzero(pure)
             if not len(owner):
                 break
@@ -91,7 +112,7 @@ class Tables:
         """Each table as text: counts, digests and the low halves of the checks, in base 64."""
         return [
             base64.b64encode(c.astype("<u2").tobytes() + d.astype("<u8").tobytes() + k.astype("<u4").tobytes()).decode()
-            for c, d, k in zip(self.counts, self.digests, self.checks & np.uint64(0xFFFFFFFF))
+            for c, d, k in zip(self.counts, self.digests, self.checks & STORED_CHECK)
         ]
 
 
@@ -138,7 +159,7 @@ def differences(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarra
 
 
 def compare_versions(
-    docs: DataFrame, versions: list[str], id_col: str = "doc_id", text_col: str = "text", rows: int = 250
+    docs: DataFrame, versions: list[str], id_col: str = "doc_id", text_col: str = "text", rows: int = 250, cells: int = CELLS
 ) -> DataFrame:
     """Fingerprints of a text and its ``versions`` columns, and how alike they are.
 
@@ -146,7 +167,8 @@ def compare_versions(
     ``v_likeness``: twice the shared paragraphs over all paragraphs of both, 0 to 1.
     Equal texts have equal fingerprints; white space between words does not count. A
     null text is empty, and two empty texts are alike. Repeated rows and null ids are
-    kept. ``rows`` texts are compared at a time.
+    kept. ``rows`` texts are compared at a time. ``cells`` is the size of the fingerprints; from stored ones
+    about two differing paragraphs per cell can be told.
     """
     fields = ["fingerprint string", *[f"{v}_fingerprint string, {v}_likeness double" for v in versions]]
 
@@ -161,7 +183,7 @@ def compare_versions(
         texts = len(columns[0])
         seen: dict[bytes, np.ndarray] = {}
         digests = [_digests(column, known, seen) for column in columns]
-        written = [pa.array(Tables.build(*d, texts, CELLS).written(), pa.string()) for d in digests]
+        written = [pa.array(Tables.build(*d, texts, cells).written(), pa.string()) for d in digests]
         sizes = [np.bincount(owner, minlength=texts) for _, owner in digests]
         result = {"fingerprint": written[0]}
         for i, version in enumerate(versions, 1):
@@ -173,3 +195,29 @@ def compare_versions(
 
     found = docs.select(F.col(id_col), compare(text_col, *versions).alias("found"))
     return found.select(id_col, "found.*")
+
+
+def stored_difference(one: Column | str, other: Column | str) -> Column:
+    """How many paragraphs only ``one`` or only the ``other`` version has, from their stored fingerprints alone.
+
+    A struct of ``only_one`` and ``only_other``. Both are null if a fingerprint is null, if they differ in size, or if they
+    are too small to tell the differing paragraphs apart; then larger fingerprints of both texts are needed.
+    """
+
+    @F.arrow_udf("only_one long, only_other long")
+    def subtract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            pairs = list(zip(*(column.to_pylist() for column in columns)))
+            counts = np.zeros((2, len(pairs)), np.int64)
+            unknown = np.ones(len(pairs), bool)
+            sizes = np.array([len(a) if a and b and len(a) == len(b) else 0 for a, b in pairs], np.int64)
+            for size in set(sizes[sizes > 0]):
+                at = np.flatnonzero(sizes == size)
+                first, second = (Tables.read([pairs[i][side] for i in at]) for side in (0, 1))
+                _, owner, sign, empty = first.minus(second).peel()
+                counts[:, at] = [np.bincount(owner[sign == s], minlength=len(at)) for s in (1, -1)]
+                unknown[at] = ~empty
+            only_one, only_other = (pa.array(side, mask=unknown) for side in counts)
+            yield struct_array(only_one=only_one, only_other=only_other)
+
+    return subtract(one, other)
