@@ -111,7 +111,8 @@ def close_links(classes: DataFrame, rule: Closeness) -> DataFrame:
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     parts = F.ceil(F.col("size") / rule.part).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    placed = keyed.join(shared.select("key", parts.alias("parts")), "key").withColumn("own", own)
+    # Spark takes the exploded keys for as small as the table they come from, and would broadcast them.
+    placed = keyed.hint("merge").join(shared.select("key", parts.alias("parts")), "key").withColumn("own", own)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     buckets = (
         placed.filter("parts = 1 or own != other")
@@ -147,12 +148,12 @@ def fingerprint_groups(
     links = materialize(close_links(classes, rule).distinct())
     for end in ("a", "b"):
         ids = classes.select(F.col("fingerprint").alias(end), F.col("first").alias(f"first_{end}"))
-        links = links.join(ids, end)
+        links = links.join(ids.hint("merge"), end)
     labels = connected_components(links.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
-    groups = classes.join(labels.withColumnRenamed("node", "first"), "first", "left").select(
+    groups = classes.hint("merge").join(labels.withColumnRenamed("node", "first"), "first", "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id")
     )
-    return texts.join(groups, "fingerprint", "left").select(
+    return texts.join(groups.hint("merge"), "fingerprint", "left").select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 from llm_texts import ODD_TEXTS
+from pyspark.sql import functions as F
 from shelfwise.llm.bit_fingerprints import Closeness, close_links, connecting_links, fingerprint_groups
 from xxhash import xxh64_intdigest
 
@@ -70,6 +71,12 @@ def test_every_close_pair_is_connected_whatever_bits_differ(spark):
     assert label == groups(values, 4)
 
 
+def test_keys_are_never_broadcast(spark):
+    classes = spark.range(100).select(F.col("id").alias("fingerprint"))
+    plan = close_links(classes, Closeness())._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_dense_bucket_returns_few_links():
     values = np.arange(1 << 10, dtype=np.uint64)
     a, b = connecting_links(values, np.full(len(values), len(values)), 4)
