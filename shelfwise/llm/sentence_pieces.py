@@ -8,7 +8,8 @@ the text, and decoding turns them back.
 
 A text's best cut is the chain of the best cuts of its words wherever no piece
 reaches over a word's start, so words are cut once and remembered by the worker
-process. The model, a few megabytes, is broadcast; Spark spreads the texts.
+process. New words are cut together, with one array step for all of them.
+The model, a few megabytes, is broadcast; Spark spreads the texts.
 """
 
 from __future__ import annotations
@@ -34,6 +35,13 @@ UNIGRAM = 1
 #: How much worse than the worst piece an uncovered character is.
 UNKNOWN_PENALTY = 10.0
 
+#: Bytes of the longest unit that is cut together with others, and how many are at a time.
+SHORT_UNIT = 64
+UNITS_AT_ONCE = 1 << 15
+
+#: Bytes of a UTF-8 character by its first byte.
+WIDTHS = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """Field numbers and raw values of a protocol buffer message."""
@@ -163,6 +171,7 @@ class PieceCodec:
         self.model = model
         used = {p.encode(): i for i, p in enumerate(model.pieces) if model.kinds[i] in (NORMAL, USER_DEFINED)}
         self.trie = DoubleArrayTrie(used)
+        self.arrays = [np.array(x) for x in (self.trie.base, self.trie.check, self.trie.value, model.scores)]
         self.unknown = model.kinds.index(UNKNOWN)
         self.bytes = {int(p[1:-1], 16): i for i, p in enumerate(model.pieces) if model.kinds[i] == BYTE}
         self.unknown_score = min(model.scores[i] for i in used.values()) - UNKNOWN_PENALTY
@@ -221,6 +230,56 @@ class PieceCodec:
         ids.reverse()
         return ids
 
+    def cut_all(self, units: list[str]) -> Iterator[bytes]:
+        """The ids of the best cut of each unit, as 32-bit numbers."""
+        for start in range(0, len(units), UNITS_AT_ONCE):
+            yield from self._cut_together([u.encode() for u in units[start : start + UNITS_AT_ONCE]])
+
+    def _cut_together(self, units: list[bytes]) -> Iterator[bytes]:
+        """Like :meth:`cut`, which does the long units and those with a character that is no piece."""
+        base, check, value, scores = self.arrays
+        # No piece has the byte 255, so none reaches over a unit's end.
+        data = np.frombuffer(b"".join(u + b"\xff" for u in units), np.uint8)
+        ends = np.flatnonzero(data == 255)
+        firsts = np.concatenate(([0], ends[:-1] + 1))
+        leads = (data & 0xC0 != 0x80) & (data != 255)
+        best, came, last = np.full(len(data), -math.inf), np.zeros(len(data), np.int64), np.zeros(len(data), np.int64)
+        best[firsts] = 0.0
+        covered = np.zeros(len(data), bool)
+        short = ends - firsts <= SHORT_UNIT
+        starts, stops = firsts[short], ends[short]
+        while len(starts):
+            start = end = starts[leads[starts]]
+            node = np.zeros(len(start), np.int64)
+            while len(start):
+                child = base[node] + data[end]
+                found = np.flatnonzero((check[child] == node) & (child != 0))
+                start, end, node = start[found], end[found] + 1, child[found]
+                piece = value[node]
+                whole = np.flatnonzero(piece >= 0)
+                a, b, piece = start[whole], end[whole], piece[whole]
+                covered[a[b - a == WIDTHS[data[a]]]] = True
+                score = best[a] + scores[piece]
+                better = np.flatnonzero(score > best[b])
+                b = b[better]
+                best[b], came[b], last[b] = score[better], a[better], piece[better]
+            going = starts + 1 < stops
+            starts, stops = starts[going] + 1, stops[going]
+        alone = np.zeros(len(units), bool)
+        alone[np.searchsorted(ends, np.flatnonzero(leads & ~covered))] = True
+        unit = np.flatnonzero(~alone & (ends > firsts))
+        at, steps = ends[unit], [(unit[:0], last[:0])]
+        while len(unit):
+            steps.append((unit, last[at]))
+            going = came[at] > firsts[unit]
+            unit, at = unit[going], came[at][going]
+        owner, ids = map(np.concatenate, zip(*reversed(steps)))
+        found = ids[np.argsort(owner, kind="stable")].astype(np.int32).tobytes()
+        start = 0
+        for i, end in enumerate((4 * np.cumsum(np.bincount(owner, minlength=len(units)))).tolist()):
+            yield np.array(self.cut(units[i]), np.int32).tobytes() if alone[i] else found[start:end]
+            start = end
+
     def split(self, text: str) -> list[str]:
         """The units of a text that can be cut one by one."""
         if not text:
@@ -252,7 +311,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     @F.arrow_udf("piece_ids array<int>, n_pieces long, n_byte_pieces long, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = shared.value
-        known = UnitCache(lambda units: (np.array(codec.cut(u.encode()), np.int32).tobytes() for u in units))
+        known = UnitCache(codec.cut_all)
         for batch in batches:
             yield pa.concat_arrays([_encode(utf8(p), codec, known) for p in slices(batch)] or [_encode([], codec, known)])
 

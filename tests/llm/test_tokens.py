@@ -99,6 +99,18 @@ def test_best_cuts_are_those_of_the_library():
         assert codec.decode(codec.encode(text)).decode() == text
 
 
+def test_words_are_cut_together_as_they_are_alone(monkeypatch):
+    codec = PieceCodec(PieceModel.parse(_unigram_model()))
+    pick = random.Random(5)
+    units = ["▁" * pick.randrange(3) + "".join(pick.choice("abcdé.") for _ in range(pick.randrange(1, 20))) for _ in range(500)]
+    odd = ["漢", "ab漢cd", "Z", "ab" * 3000, "\0a", "\n"]
+    alone, cut = [], codec.cut
+    monkeypatch.setattr(codec, "cut", lambda unit: alone.append(unit.decode()) or cut(unit))
+    found = list(codec.cut_all(units + odd))
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == [cut(u.encode()) for u in units + odd]
+    assert alone == odd and list(codec.cut_all([])) == []
+
+
 def test_encoded_texts_decode_to_themselves(documents, vocabulary):
     with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
